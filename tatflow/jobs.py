@@ -277,3 +277,14 @@ def warehouse_top_client_reload(spark: SparkSession, source_dir: str) -> DataFra
         pass
     return spark.table(f"{database}.dim_clients_top")
 
+
+
+def client_day_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per business day and client: total and average turnaround, value, cases.
+
+    The lake summary computed straight from the landed feed and top-client
+    list, without publishing anything.
+    """
+    from tatflow.operators.lake import lake_summary
+
+    return lake_summary(_lake_detail(spark, source_dir))

@@ -98,7 +98,7 @@ def stage_files(spark: SparkSession, lines: DataFrame, database: str) -> DataFra
     verdicts.
     """
     verdicts = file_verdicts(lines)
-    accepted = accepted_lines(lines, bounded_broadcast(verdicts.select("feed_key", "accepted")))
+    accepted = accepted_lines(lines, verdicts)
     accepted.select("feed_key", *FEED_COLUMNS).write.insertInto(
         f"{database}.stg_investigations", overwrite=True
     )
@@ -162,7 +162,7 @@ def appended_summaries(lines: DataFrame, top: DataFrame, landed: DataFrame) -> D
     order = load_order(verdicts.where("accepted").select("feed_key"), landed)
     order = order.withColumn("k", F.col("load_rank")).select("feed_key", "k")
     loads = order.count()
-    detail = warehouse_detail(accepted_lines(lines, bounded_broadcast(order)), top, keep=["feed_key"])
+    detail = warehouse_detail(lines.join(order.select("feed_key"), on=["feed_key"], how="left_semi"), top, keep=["feed_key"])
     tat = case_turnaround()
     partial = (
         detail.join(bounded_broadcast(order), on=["feed_key"], how="inner")
@@ -263,3 +263,34 @@ def without_busiest_client(top: DataFrame, lines: DataFrame) -> DataFrame:
         .select("client_id")
     )
     return top.join(F.broadcast(busiest), on=["client_id"], how="left_anti")
+
+
+def stage_positional_load(spark: SparkSession, loaded: DataFrame, database: str) -> DataFrame:
+    """Stage a positional bulk load, failing every file that has a malformed line.
+
+    ``loaded`` comes from ``sources.csv_feeds.delimited_bulk_load``.  The
+    staging table is emptied and refilled with the lines of the other files.
+    Returns one row per file with ``lines``, ``malformed_lines`` and ``staged``.
+    The parsed lines are persisted for the load, so files are parsed once and
+    every field of every line is checked.
+    """
+    loaded = loaded.persist()
+    files = (
+        loaded.groupBy("feed_key")
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_if("malformed").alias("malformed_lines"))
+        .withColumn("staged", F.col("malformed_lines") == 0)
+    )
+    files = files.persist()
+    ok = files.where("staged").select("feed_key")
+    loaded.join(ok, on=["feed_key"], how="left_semi").select("feed_key", *FEED_COLUMNS).write.insertInto(
+        f"{database}.stg_investigations", overwrite=True
+    )
+    loaded.unpersist()
+    return files
+
+
+def limited_insert(lines: DataFrame, top: DataFrame, table: str, n: int = 10) -> None:
+    """Insert at most ``n`` arbitrary detail rows of accepted files into ``table``."""
+    verdicts = file_verdicts(lines)
+    detail = warehouse_detail(accepted_lines(lines, verdicts), top)
+    detail.limit(n).write.insertInto(table)

@@ -66,6 +66,7 @@ def csv_scan_directory(
     df = (
         spark.read.schema(schema)
         .option("header", True)
+        .option("escape", '"')
         .option("enforceSchema", False)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
@@ -86,8 +87,10 @@ def delimited_bulk_load(
 
     One header line per file is skipped.  Returns the columns, the file key
     (relative to ``root`` when given) and ``malformed``: true on a line that
-    does not split into exactly ``len(columns)`` fields.  Every column is
-    read so the field count is checked on every line.
+    does not split into exactly ``len(columns)`` fields.  Spark refuses a
+    query that reads only the malformed flag of a raw file (it could not
+    check field counts), so persist the result before asking only about
+    ``malformed``; that also parses each file once for several actions.
     """
     schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in columns]
