@@ -288,3 +288,306 @@ def client_day_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     from tatflow.operators.lake import lake_summary
 
     return lake_summary(_lake_detail(spark, source_dir))
+
+
+# Reference SQL ------------------------------------------------------------------
+#
+# Plain SQL statements of what several jobs return, written for DuckDB over
+# the landed tables registered as views under their own names.  The test
+# suite runs each one next to its job and compares the rows exactly.
+
+
+def _sql_blank(x: str) -> str:
+    return f"NULLIF(trim({x}), '')"
+
+
+def _sql_date(x: str, sep: str = "-") -> str:
+    t = f"trim({x})"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}{sep}[0-9]{{1,2}}{sep}[0-9]{{4}}') "
+        f"AND NOT ends_with({t}, '{sep}0000') "
+        f"THEN CAST(try_strptime({t}, '%d{sep}%m{sep}%Y') AS DATE) END"
+    )
+
+
+def _sql_int(x: str, type_name: str = "INTEGER") -> str:
+    t = f"trim({x})"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN try_cast({t} AS {type_name}) END"
+
+
+def _sql_decimal(x: str) -> str:
+    t = f"trim({x})"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+([.][0-9]+)?') THEN try_cast({t} AS DOUBLE) END"
+
+
+_SQL_TYPED_FEED = f"""
+SELECT feed_key,
+       {_sql_date('bus_dt')} AS bus_dt,
+       {_sql_int('prpc_lob_seq_id')} AS prpc_lob_seq_id,
+       inqr_id, client_id,
+       {_sql_date('calc_rslv_dt')} AS calc_rslv_dt,
+       {_sql_date('case_entr_dt')} AS case_entr_dt,
+       {_sql_date('frst_rslv_dt')} AS frst_rslv_dt,
+       {_sql_date('last_ropned_dt')} AS last_ropned_dt,
+       {_sql_int('ropn_cn')} AS ropn_cn,
+       {_sql_decimal('inqr_amt')} AS inqr_amt,
+       inqr_amt_ccy, case_own_nm
+FROM inquiry_feed
+"""
+
+_SQL_LAKE_DETAIL = f"""
+SELECT f.client_id, f.bus_dt, f.prpc_lob_seq_id, f.inqr_id, f.calc_rslv_dt, f.case_entr_dt,
+       f.frst_rslv_dt, f.last_ropned_dt, f.ropn_cn, f.inqr_amt, f.inqr_amt_ccy, f.case_own_nm,
+       CAST(date_diff('day', f.case_entr_dt, f.frst_rslv_dt) AS INTEGER) AS first_tat,
+       CAST(date_diff('day', f.last_ropned_dt, f.calc_rslv_dt) AS INTEGER) AS last_tat,
+       strftime(f.bus_dt, '%Y') AS year, strftime(f.bus_dt, '%m') AS month, strftime(f.bus_dt, '%d') AS day,
+       t.top_client_ind, f.feed_key
+FROM ({_SQL_TYPED_FEED}) f
+LEFT JOIN client_top_list t ON f.client_id = t.client_id
+"""
+
+_LAKE_DETAIL_COLUMNS = (
+    "client_id, bus_dt, prpc_lob_seq_id, inqr_id, calc_rslv_dt, case_entr_dt, frst_rslv_dt, "
+    "last_ropned_dt, ropn_cn, inqr_amt, inqr_amt_ccy, case_own_nm, first_tat, last_tat, year, month, day, "
+    "top_client_ind"
+)
+
+LAKE_TYPED_FEED_SQL = _SQL_TYPED_FEED
+
+LAKE_DETAIL_SQL = f"SELECT {_LAKE_DETAIL_COLUMNS} FROM ({_SQL_LAKE_DETAIL})"
+
+CLIENT_DAY_SUMMARY_SQL = f"""
+SELECT bus_dt, client_id,
+       CAST(sum(CAST(first_tat AS BIGINT) + last_tat) AS BIGINT) AS total_tat,
+       avg(CAST(first_tat AS BIGINT) + last_tat) AS avg_tat,
+       sum(inqr_amt) AS total_value,
+       count(inqr_id) AS rslv_cnt,
+       strftime(bus_dt, '%Y') AS year, strftime(bus_dt, '%m') AS month, strftime(bus_dt, '%d') AS day
+FROM ({_SQL_LAKE_DETAIL})
+GROUP BY bus_dt, client_id
+"""
+
+CASE_TURNAROUND_SQL = f"""
+SELECT feed_key, inqr_id, client_id,
+       CAST(date_diff('day', case_entr_dt, frst_rslv_dt) AS INTEGER) AS first_tat,
+       CAST(date_diff('day', last_ropned_dt, calc_rslv_dt) AS INTEGER) AS last_tat,
+       CAST(date_diff('day', case_entr_dt, frst_rslv_dt) + date_diff('day', last_ropned_dt, calc_rslv_dt) AS INTEGER)
+           AS case_tat
+FROM ({_SQL_TYPED_FEED})
+"""
+
+LAKE_DATE_PARSING_SQL = f"""
+SELECT date_text, {_sql_date('date_text')} AS parsed_date
+FROM (SELECT DISTINCT unnest([bus_dt, calc_rslv_dt, case_entr_dt, frst_rslv_dt, last_ropned_dt]) AS date_text
+      FROM inquiry_feed)
+WHERE date_text IS NOT NULL
+"""
+
+PARTITION_KEY_DERIVATION_SQL = f"""
+SELECT bus_dt_text, d AS bus_dt, strftime(d, '%Y') AS year, strftime(d, '%m') AS month, strftime(d, '%d') AS day
+FROM (SELECT bus_dt_text, {_sql_date('bus_dt_text')} AS d
+      FROM (SELECT DISTINCT bus_dt AS bus_dt_text FROM inquiry_feed))
+"""
+
+NUMERIC_FIELD_CASTS_SQL = f"""
+SELECT column_name, raw_text, cast_value,
+       ({_sql_blank('raw_text')} IS NULL OR cast_value IS NOT NULL) AS valid
+FROM (
+  SELECT column_name, raw_text,
+         CASE WHEN column_name = 'inqr_amt' THEN {_sql_int('raw_text', 'BIGINT')}
+              ELSE CAST({_sql_int('raw_text', 'SMALLINT')} AS BIGINT) END AS cast_value
+  FROM (SELECT DISTINCT column_name, raw_text FROM (
+          SELECT 'prpc_lob_seq_id' AS column_name, prpc_lob_seq_id AS raw_text FROM inquiry_feed
+          UNION ALL SELECT 'ropn_cn', ropn_cn FROM inquiry_feed
+          UNION ALL SELECT 'inqr_amt', inqr_amt FROM inquiry_feed)
+        WHERE raw_text IS NOT NULL)
+)
+"""
+
+TOP_CLIENT_LOOKUP_SQL = """
+SELECT f.feed_key, f.inqr_id, f.client_id, t.top_client_ind
+FROM inquiry_feed f LEFT JOIN client_top_list t ON f.client_id = t.client_id
+"""
+
+TOP_CLIENT_DUPLICATES_SQL = """
+SELECT d.client_id, d.listings, d.flags, coalesce(c.n, 0) AS feed_lines,
+       coalesce(c.n, 0) * (d.listings - 1) AS extra_detail_rows
+FROM (SELECT client_id, count(*) AS listings,
+             coalesce(list_sort(list(DISTINCT top_client_ind) FILTER (WHERE top_client_ind IS NOT NULL)), []) AS flags
+      FROM client_top_list GROUP BY client_id HAVING count(*) > 1) d
+LEFT JOIN (SELECT client_id, count(*) AS n FROM inquiry_feed GROUP BY client_id) c ON c.client_id = d.client_id
+"""
+
+NEAR_MISS_CLIENT_KEYS_SQL = """
+SELECT f.client_id, list_sort(list(DISTINCT t.client_id)) AS listed_ids, any_value(f.n) AS feed_lines
+FROM (SELECT client_id, count(*) AS n FROM inquiry_feed WHERE client_id IS NOT NULL GROUP BY client_id) f
+JOIN client_top_list t ON upper(trim(f.client_id)) = upper(trim(t.client_id))
+WHERE f.client_id NOT IN (SELECT client_id FROM client_top_list)
+GROUP BY f.client_id
+"""
+
+LATE_ROW_REPORT_SQL = f"""
+SELECT feed_key, file_date, count(*) AS lines,
+       count(*) FILTER (WHERE bus < file_date) AS late_lines,
+       min(bus) AS earliest_bus_dt, count(DISTINCT bus) AS touched_dates
+FROM (SELECT feed_key,
+             CAST(try_strptime(regexp_extract(feed_key, 'investigations_([0-9]{{8}})', 1), '%Y%m%d') AS DATE)
+                 AS file_date,
+             {_sql_date('bus_dt')} AS bus
+      FROM inquiry_feed)
+GROUP BY feed_key, file_date
+"""
+
+DUPLICATE_FEED_FILES_SQL = """
+WITH lines AS (
+  SELECT feed_key,
+         concat_ws(chr(1), coalesce('v' || bus_dt, 'n'), coalesce('v' || prpc_lob_seq_id, 'n'),
+                   coalesce('v' || inqr_id, 'n'), coalesce('v' || client_id, 'n'),
+                   coalesce('v' || calc_rslv_dt, 'n'), coalesce('v' || case_entr_dt, 'n'),
+                   coalesce('v' || frst_rslv_dt, 'n'), coalesce('v' || last_ropned_dt, 'n'),
+                   coalesce('v' || ropn_cn, 'n'), coalesce('v' || inqr_amt, 'n'),
+                   coalesce('v' || inqr_amt_ccy, 'n'), coalesce('v' || case_own_nm, 'n')) AS line
+  FROM inquiry_feed),
+files AS (SELECT feed_key, string_agg(line, chr(2) ORDER BY line) AS sig FROM lines GROUP BY feed_key),
+grouped AS (SELECT feed_key, count(*) OVER (PARTITION BY sig) - 1 AS copies,
+                   min(feed_key) OVER (PARTITION BY sig) AS first_key FROM files)
+SELECT feed_key, copies, first_key FROM grouped WHERE copies > 0
+"""
+
+AVG_TAT_PROFILES_SQL = f"""
+SELECT bus_dt, client_id, avg(tat) AS avg_fractional, CAST(sum(tat) // count(tat) AS INTEGER) AS avg_truncated
+FROM (SELECT bus_dt, client_id, CAST(first_tat AS BIGINT) + last_tat AS tat FROM ({_SQL_LAKE_DETAIL}))
+GROUP BY bus_dt, client_id
+HAVING count(tat) > 0 AND sum(tat) % count(tat) <> 0
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'inquiry_feed' AS table_name, count(*) AS rows FROM inquiry_feed
+UNION ALL SELECT 'client_master', count(*) FROM client_master
+UNION ALL SELECT 'client_top_list', count(*) FROM client_top_list
+UNION ALL SELECT 'arrival_events', count(*) FROM arrival_events
+UNION ALL SELECT 'landed_objects', count(*) FROM landed_objects
+"""
+
+DETAIL_COLUMN_PROFILE_SQL = f"""
+WITH d AS ({_SQL_LAKE_DETAIL})
+SELECT column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min, max(v) AS max
+FROM (SELECT 'prpc_lob_seq_id' AS column_name, CAST(prpc_lob_seq_id AS DOUBLE) AS v FROM d
+      UNION ALL SELECT 'ropn_cn', CAST(ropn_cn AS DOUBLE) FROM d
+      UNION ALL SELECT 'inqr_amt', inqr_amt FROM d
+      UNION ALL SELECT 'first_tat', CAST(first_tat AS DOUBLE) FROM d
+      UNION ALL SELECT 'last_tat', CAST(last_tat AS DOUBLE) FROM d)
+GROUP BY column_name
+"""
+
+ORDERED_PREVIEW_SQL = f"""
+SELECT {_LAKE_DETAIL_COLUMNS} FROM ({_SQL_LAKE_DETAIL})
+ORDER BY {', '.join(c.strip() + ' ASC NULLS FIRST' for c in _LAKE_DETAIL_COLUMNS.split(','))}
+LIMIT {PREVIEW_ROWS}
+"""
+
+_SQL_DECODED = """
+SELECT message_id, received_at,
+       try_cast(r ->> 'eventTime' AS TIMESTAMPTZ) AS event_time,
+       r ->> 'eventName' AS event_name,
+       r -> 's3' -> 'bucket' ->> 'name' AS bucket,
+       url_decode(replace(r -> 's3' -> 'object' ->> 'key', '+', ' ')) AS object_key,
+       try_cast(r -> 's3' -> 'object' ->> 'size' AS BIGINT) AS size_bytes,
+       r -> 's3' -> 'object' ->> 'eTag' AS etag
+FROM (SELECT message_id, received_at, unnest(CAST(j -> 'Records' AS JSON[])) AS r
+      FROM (SELECT message_id, received_at, CAST(body AS JSON) AS j FROM arrival_events WHERE json_valid(body))
+      WHERE json_type(j -> 'Records') = 'ARRAY')
+"""
+
+ARRIVAL_EVENT_DECODE_SQL = _SQL_DECODED
+
+FEED_ROUTING_SQL = f"""
+SELECT object_key,
+       CASE WHEN object_key = 'small/clients_top.csv' THEN 'top_clients'
+            WHEN object_key = 'small/clients_all.csv' THEN 'all_clients'
+            WHEN starts_with(object_key, 'large/') THEN 'investigations'
+            ELSE 'unrouted' END AS route
+FROM (SELECT object_key FROM ({_SQL_DECODED}) UNION SELECT object_key FROM landed_objects)
+"""
+
+FEED_AUDIT_LOG_SQL = f"""
+SELECT d.message_id, d.event_time, d.object_key,
+       CASE WHEN starts_with(d.object_key, 'large/') THEN 'Investigations | Feed Arrived [large] | '
+            ELSE 'Investigations | Feed Arrived [small] | ' END || d.object_key AS subject,
+       '[File Size: ' || CAST(d.size_bytes AS VARCHAR) || ']' AS body,
+       l.content_type
+FROM ({_SQL_DECODED}) d LEFT JOIN landed_objects l ON l.object_key = d.object_key
+WHERE starts_with(d.object_key, 'large/') OR starts_with(d.object_key, 'small/')
+"""
+
+ARRIVAL_WORK_QUEUE_SQL = f"""
+SELECT object_key, etag, min(event_time) AS first_event_time, max(event_time) AS last_event_time,
+       count(*) AS notices
+FROM ({_SQL_DECODED}) WHERE starts_with(object_key, 'large/')
+GROUP BY object_key, etag
+"""
+
+DIMENSION_CHANGE_DETECTION_SQL = f"""
+SELECT object_key, message_id, event_time, etag, size_bytes,
+       (row_number() OVER w = 1
+        OR etag IS DISTINCT FROM lag(etag) OVER w
+        OR size_bytes IS DISTINCT FROM lag(size_bytes) OVER w) AS changed
+FROM ({_SQL_DECODED})
+WHERE object_key IN ('small/clients_all.csv', 'small/clients_top.csv')
+WINDOW w AS (PARTITION BY object_key ORDER BY event_time, received_at, message_id)
+"""
+
+_SQL_CLIENT_VIOLATIONS = """
+SELECT 'client_master' AS table_name, client_id, column_name, rule, value FROM (
+  SELECT client_id, 'client_id' AS column_name, 'null_key' AS rule, client_id AS value FROM client_master
+    WHERE client_id IS NULL OR client_id = ''
+  UNION ALL SELECT client_id, 'client_id', 'too_long', client_id FROM client_master WHERE length(client_id) > 50
+  UNION ALL SELECT client_id, 'client_name', 'too_long', client_name FROM client_master WHERE length(client_name) > 100
+  UNION ALL SELECT client_id, 'client_id', 'comma', client_id FROM client_master WHERE contains(client_id, ',')
+  UNION ALL SELECT client_id, 'client_name', 'comma', client_name FROM client_master WHERE contains(client_name, ','))
+UNION ALL
+SELECT 'client_top_list', client_id, column_name, rule, value FROM (
+  SELECT client_id, 'client_id' AS column_name, 'null_key' AS rule, client_id AS value FROM client_top_list
+    WHERE client_id IS NULL OR client_id = ''
+  UNION ALL SELECT client_id, 'client_id', 'too_long', client_id FROM client_top_list WHERE length(client_id) > 50
+  UNION ALL SELECT client_id, 'top_client_ind', 'too_long', top_client_ind FROM client_top_list
+    WHERE length(top_client_ind) > 1
+  UNION ALL SELECT client_id, 'client_id', 'comma', client_id FROM client_top_list WHERE contains(client_id, ',')
+  UNION ALL SELECT client_id, 'top_client_ind', 'comma', top_client_ind FROM client_top_list
+    WHERE contains(top_client_ind, ','))
+"""
+
+CLIENT_CONSTRAINT_VIOLATIONS_SQL = _SQL_CLIENT_VIOLATIONS
+
+WAREHOUSE_CLIENT_RELOAD_SQL = f"""
+SELECT client_id, client_name FROM client_master
+WHERE NOT EXISTS (SELECT 1 FROM ({_SQL_CLIENT_VIOLATIONS}) v WHERE v.table_name = 'client_master')
+"""
+
+WAREHOUSE_TOP_CLIENT_RELOAD_SQL = f"""
+SELECT client_id, top_client_ind FROM client_top_list
+WHERE NOT EXISTS (SELECT 1 FROM ({_SQL_CLIENT_VIOLATIONS}) v WHERE v.table_name = 'client_top_list')
+"""
+
+LAKE_CLIENT_DIMENSIONS_SQL = "SELECT client_id, client_name FROM client_master"
+
+LAKE_TABLE_REGISTRATION_SQL = f"""
+SELECT year, month, day, count(*) AS rows FROM ({_SQL_LAKE_DETAIL}) GROUP BY year, month, day
+"""
+
+SUMMARY_DAY_RANGE_SQL = f"""
+SELECT * FROM ({CLIENT_DAY_SUMMARY_SQL})
+WHERE bus_dt BETWEEN DATE '{YEAR_END_FIRST_DAY.isoformat()}' AND DATE '{YEAR_END_LAST_DAY.isoformat()}'
+"""
+
+LAKE_TOUCHED_DAY_OVERWRITE_SQL = f"""
+WITH d AS (SELECT *, nullif(regexp_extract(feed_key, '([0-9]{{8}})', 1), '') AS key_date FROM ({_SQL_LAKE_DETAIL})),
+latest AS (SELECT max(key_date) AS k FROM d),
+b AS (SELECT * FROM d WHERE key_date = (SELECT k FROM latest)),
+a AS (SELECT * FROM d WHERE key_date < (SELECT k FROM latest))
+SELECT {_LAKE_DETAIL_COLUMNS} FROM b
+UNION ALL
+SELECT {_LAKE_DETAIL_COLUMNS} FROM a
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.year IS NOT DISTINCT FROM a.year
+                  AND b.month IS NOT DISTINCT FROM a.month AND b.day IS NOT DISTINCT FROM a.day)
+"""

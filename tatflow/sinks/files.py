@@ -55,4 +55,4 @@ def parquet_append(df: DataFrame, path: str, partition_cols: list[str] | None =
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a written dataset with its declared schema (see ``sources.stored``)."""
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
