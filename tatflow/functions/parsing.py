@@ -31,8 +31,10 @@ def blank_to_null(c: Column | str) -> Column:
 def day_first_date(c: Column | str, sep: str = "-") -> Column:
     """Parse ``D<sep>M<sep>YYYY`` text naming a real calendar date.
 
-    Day and month take one or two digits, the year four.  Anything else, and
-    impossible dates such as 31-02 or 29-02 of a common year, give NULL.
+    Day and month take one or two digits, the year four (year 0000 does not
+    exist).  Anything else, and impossible dates such as 31-02 or 29-02 of a
+    common year, give NULL.  The shape is checked first because the date
+    pattern alone would also accept longer digit runs.
     """
     t = blank_to_null(c)
     s = re.escape(sep)

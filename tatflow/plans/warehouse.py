@@ -97,7 +97,7 @@ def stage_files(spark: SparkSession, lines: DataFrame, database: str) -> DataFra
     a ``malformed`` flag from a positional load.  Returns the per-file
     verdicts.
     """
-    verdicts = file_verdicts(lines)
+    verdicts = file_verdicts(lines).persist()
     accepted = accepted_lines(lines, verdicts)
     accepted.select("feed_key", *FEED_COLUMNS).write.insertInto(
         f"{database}.stg_investigations", overwrite=True
@@ -129,6 +129,7 @@ def warehouse_facts(
     summary.write.insertInto(f"{database}.fact_summ", overwrite=summary_mode == "refresh")
     status = load_status(verdicts, landed)
     status.write.insertInto(f"{database}.load_status")
+    verdicts.unpersist()
     return spark.table(f"{database}.load_status")
 
 
@@ -158,8 +159,8 @@ def appended_summaries(lines: DataFrame, top: DataFrame, landed: DataFrame) -> D
     accumulated by a window per (day, client) and each running state is
     repeated for every load until that group next changes.
     """
-    verdicts = file_verdicts(lines)
-    order = load_order(verdicts.where("accepted").select("feed_key"), landed)
+    verdicts = file_verdicts(lines).persist()
+    order = load_order(verdicts.where("accepted").select("feed_key"), landed).persist()
     order = order.withColumn("k", F.col("load_rank")).select("feed_key", "k")
     loads = order.count()
     detail = warehouse_detail(lines.join(order.select("feed_key"), on=["feed_key"], how="left_semi"), top, keep=["feed_key"])
@@ -234,7 +235,7 @@ def top_list_restatement(
     see the change; the lake rebuilds every file under the new list.
     """
     verdicts = file_verdicts(warehouse_lines)
-    order = load_order(verdicts.select("feed_key", "accepted"), landed)
+    order = load_order(verdicts.select("feed_key", "accepted"), landed).persist()
     half = order.count() // 2
     ranked = order.select("feed_key", "accepted", (F.col("load_rank") <= half).alias("early"))
     ranked = bounded_broadcast(ranked)
@@ -291,6 +292,6 @@ def stage_positional_load(spark: SparkSession, loaded: DataFrame, database: str)
 
 def limited_insert(lines: DataFrame, top: DataFrame, table: str, n: int = 10) -> None:
     """Insert at most ``n`` arbitrary detail rows of accepted files into ``table``."""
-    verdicts = file_verdicts(lines)
+    verdicts = file_verdicts(lines).persist()
     detail = warehouse_detail(accepted_lines(lines, verdicts), top)
     detail.limit(n).write.insertInto(table)

@@ -8,8 +8,23 @@ LANDED_TABLES = ["inquiry_feed", "client_master", "client_top_list", "arrival_ev
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """The landed table ``name`` under ``source_dir``."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    """The landed table ``name`` under ``source_dir``, spread over the cluster's cores."""
+    return spread_small_scan(spark, spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A Parquet file splits only at row-group boundaries, so a small table with
+    few row groups would run its parsing on a handful of cores.  Such a scan
+    is dealt round-robin over ``defaultParallelism`` tasks.  A large scan
+    already has more splits than cores and is left alone, so no shuffle is
+    added where the data is big.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
