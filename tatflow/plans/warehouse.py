@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tatflow.functions.joins import bounded_broadcast
+from tatflow.functions.ranking import global_row_number
 from tatflow.functions.turnaround import case_turnaround
 from tatflow.operators.arrivals import PROCESSED_SUBJECT, size_text
 from tatflow.operators.lake import lake_detail
@@ -143,11 +144,12 @@ def violations_report(lines: DataFrame) -> DataFrame:
 def load_order(files: DataFrame, landed: DataFrame) -> DataFrame:
     """Rank feed files by landing time, ties by key; unlisted files last.
 
-    A global ordering of the file list: one row per file, not per line.
+    One row per file.  The ranking is a distributed global sort, so even a
+    long history of files never meets in a single task.
     """
-    times = bounded_broadcast(landed.select(F.col("object_key").alias("feed_key"), "last_modified"))
-    w = Window.orderBy(F.col("last_modified").asc_nulls_last(), F.col("feed_key"))
-    return files.join(times, on=["feed_key"], how="left").withColumn("load_rank", F.row_number().over(w))
+    times = landed.select(F.col("object_key").alias("feed_key"), "last_modified")
+    timed = files.join(times, on=["feed_key"], how="left")
+    return global_row_number(timed, [F.col("last_modified").asc_nulls_last(), F.col("feed_key")], "load_rank")
 
 
 def appended_summaries(lines: DataFrame, top: DataFrame, landed: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ LANDED_TABLES = ["inquiry_feed", "client_master", "client_top_list", "arrival_ev
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """The landed table ``name`` under ``source_dir``, spread over the cluster's cores."""
-    return spread_small_scan(spark, spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"))
+    """The landed table ``name`` under ``source_dir``."""
+    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
 def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -28,8 +28,12 @@ def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Transaction feed lines as text, with the key of the file they came from."""
-    return read_table(spark, source_dir, "inquiry_feed")
+    """Transaction feed lines as text, with the key of the file they came from.
+
+    The feed is the one large table and every line is parsed, so a scan that
+    yields fewer tasks than cores is spread first.
+    """
+    return spread_small_scan(spark, read_table(spark, source_dir, "inquiry_feed"))
 
 
 def client_feed(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -53,3 +53,17 @@ def test_late_rows(spark):
     (r,) = late_rows(df).collect()
     assert (r.lines, r.late_lines, r.touched_dates) == (3, 1, 2)
     assert str(r.earliest_bus_dt) == "2020-06-01" and str(r.file_date) == "2020-06-02"
+
+
+def test_global_row_number_matches_sorted_positions(spark):
+    from pyspark.sql import functions as F
+
+    from tatflow.functions.ranking import global_row_number
+
+    rnd = random.Random(3)
+    rows = [(f"k{i:04d}", rnd.choice([None, 1, 2, 3, 5, 8])) for i in range(500)]
+    df = spark.createDataFrame(rows, "key string, t int").repartition(7)
+    order = [F.col("t").asc_nulls_last(), F.col("key")]
+    got = {r.key: r.pos for r in global_row_number(df, order, "pos").collect()}
+    expected = sorted(rows, key=lambda r: (r[1] is None, r[1] or 0, r[0]))
+    assert got == {k: i + 1 for i, (k, _) in enumerate(expected)}
