@@ -297,3 +297,31 @@ def limited_insert(lines: DataFrame, top: DataFrame, table: str, n: int = 10) ->
     verdicts = file_verdicts(lines).persist()
     detail = warehouse_detail(accepted_lines(lines, verdicts), top)
     detail.limit(n).write.insertInto(table)
+
+
+def warehouse_dimension(spark: SparkSession, landing_root: str, key: str, database: str) -> str:
+    """Reload the dimension a landed client file belongs to; returns its route.
+
+    The file is bulk-loaded by position with quotes as data, so a comma
+    inside a value makes the line malformed and the whole reload fails with
+    ``LoadRejected``, leaving the dimension unchanged.  Any other key is
+    ``unrouted`` and changes nothing.
+    """
+    from tatflow.operators.arrivals import ALL_CLIENTS_KEY, TOP_CLIENTS_KEY
+    from tatflow.sources.csv_feeds import delimited_bulk_load
+
+    targets = {
+        ALL_CLIENTS_KEY: ("all_clients", f"{database}.dim_clients", CLIENT_COLUMNS, CLIENT_LENGTH_LIMITS),
+        TOP_CLIENTS_KEY: ("top_clients", f"{database}.dim_clients_top", TOP_CLIENT_COLUMNS, TOP_CLIENT_LENGTH_LIMITS),
+    }
+    if key not in targets:
+        return "unrouted"
+    route_name, table, columns, limits = targets[key]
+    loaded = delimited_bulk_load(spark, f"{landing_root.rstrip('/')}/{key}", columns=columns, root=landing_root).persist()
+    try:
+        if loaded.where("malformed").limit(1).count():
+            raise LoadRejected(f"{table}: {key} has lines that do not split into {len(columns)} fields")
+        reload_dimension(loaded.select(*columns), table, columns, limits)
+    finally:
+        loaded.unpersist()
+    return route_name

@@ -80,3 +80,22 @@ def test_positional_load_fails_files_with_quoted_commas(spark):
     assert files["large/s1/investigations_20200601_1.csv"].staged is True
     staged = spark.table(f"{db}.stg_investigations").collect()
     assert len(staged) == 2 and {r.feed_key for r in staged} == {"large/s1/investigations_20200601_1.csv"}
+
+
+def test_dimension_file_routing_and_rejection(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    os.makedirs(f"{root}/small")
+    with open(f"{root}/small/clients_top.csv", "w") as fh:
+        fh.write("client_id,top_client_ind\nC1,Y\nC2,\n")
+    with open(f"{root}/small/clients_all.csv", "w") as fh:
+        # A made-up client name with a quoted comma: quotes are data, so it splits.
+        fh.write('client_id,client_name\nC1,"Acme, Inc"\nC2,Beta\n')
+    with open(f"{root}/small/notes.csv", "w") as fh:
+        fh.write("note\nhello\n")
+    db = _db(spark)
+    assert wh.warehouse_dimension(spark, root, "small/clients_top.csv", db) == "top_clients"
+    assert sorted(spark.table(f"{db}.dim_clients_top").collect()) == [("C1", "Y"), ("C2", None)]
+    with pytest.raises(wh.LoadRejected):
+        wh.warehouse_dimension(spark, root, "small/clients_all.csv", db)
+    assert spark.table(f"{db}.dim_clients").count() == 0
+    assert wh.warehouse_dimension(spark, root, "small/notes.csv", db) == "unrouted"
