@@ -290,6 +290,21 @@ def client_day_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake_summary(_lake_detail(spark, source_dir))
 
 
+def currency_split_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per business day, client and currency: value, cases and resolved cases.
+
+    The client summary adds amounts across currencies unconverted; this
+    split shows what each total is made of.  Currency codes are kept as
+    landed (``usd`` and `` USD`` are separate groups), NULL forming its own.
+    """
+    detail = _lake_detail(spark, source_dir)
+    return detail.groupBy("bus_dt", "client_id", "inqr_amt_ccy").agg(
+        F.sum("inqr_amt").alias("total_value"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count("inqr_id").alias("rslv_cnt"),
+    )
+
+
 # Reference SQL ------------------------------------------------------------------
 #
 # Plain SQL statements of what several jobs return, written for DuckDB over
@@ -591,3 +606,9 @@ SELECT {_LAKE_DETAIL_COLUMNS} FROM a
 WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.year IS NOT DISTINCT FROM a.year
                   AND b.month IS NOT DISTINCT FROM a.month AND b.day IS NOT DISTINCT FROM a.day)
 """
+
+CURRENCY_SPLIT_SUMMARY_SQL = f"""
+SELECT bus_dt, client_id, inqr_amt_ccy, sum(inqr_amt) AS total_value, count(*) AS lines, count(inqr_id) AS rslv_cnt
+FROM ({_SQL_LAKE_DETAIL})
+GROUP BY bus_dt, client_id, inqr_amt_ccy
+"""

@@ -37,6 +37,7 @@ CASES = {
     "lake_table_registration": (jobs.lake_table_registration, jobs.LAKE_TABLE_REGISTRATION_SQL),
     "summary_day_range": (jobs.summary_day_range, jobs.SUMMARY_DAY_RANGE_SQL),
     "client_day_summary": (jobs.client_day_summary, jobs.CLIENT_DAY_SUMMARY_SQL),
+    "currency_split_summary": (jobs.currency_split_summary, jobs.CURRENCY_SPLIT_SUMMARY_SQL),
 }
 
 
