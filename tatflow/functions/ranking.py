@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tatflow.session import materialize
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
     """Add ``name``: each row's 1-based position when ``df`` is sorted by ``order``.
@@ -12,11 +14,12 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     A window without a partition would pull every row into one task.  Here
     the rows are range-partitioned by a global sort, numbered within each
     partition, and shifted by the row counts of all earlier partitions; only
-    one count per partition travels to a broadcast.  ``order`` must make the
+    one count per partition travels to a broadcast.  The sorted rows are
+    materialized once so both uses see the same partitioning.  ``order`` must make the
     position unique (end it with a key) for the result to be repeatable.
     """
     part = "__range_part"
-    sorted_rows = df.orderBy(*order).withColumn(part, F.spark_partition_id()).persist()
+    sorted_rows = materialize(df.orderBy(*order).withColumn(part, F.spark_partition_id()))
     local = F.row_number().over(Window.partitionBy(part).orderBy(*order))
     counts = sorted_rows.groupBy(part).agg(F.count(F.lit(1)).alias("__rows"))
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)

@@ -41,7 +41,8 @@ def _decoded(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _lake_detail(spark: SparkSession, source_dir: str, keep: list[str] | None = None) -> DataFrame:
-    return lake_detail(tables.feed_lines(spark, source_dir), tables.top_client_feed(spark, source_dir), keep)
+    lines = tables.feed_lines(spark, source_dir, spread=True)
+    return lake_detail(lines, tables.top_client_feed(spark, source_dir), keep)
 
 
 # Arrival notifications -----------------------------------------------------
@@ -108,7 +109,7 @@ def avg_tat_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lake_typed_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feed lines with the lake's declared types; bad values become NULL."""
-    return typed_feed(tables.feed_lines(spark, source_dir))
+    return typed_feed(tables.feed_lines(spark, source_dir, spread=True))
 
 
 def lake_date_parsing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,7 +156,7 @@ def numeric_field_casts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def case_turnaround(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per feed line: days to first resolution, from last reopen, and their sum."""
-    typed = typed_feed(tables.feed_lines(spark, source_dir))
+    typed = typed_feed(tables.feed_lines(spark, source_dir, spread=True))
     return typed.select(
         "feed_key",
         "inqr_id",
@@ -213,7 +214,8 @@ def lake_client_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
 def lake_fact_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the lake detail partitioned by day; returns it as stored."""
     path = f"{new_run_dir(spark, 'lake_fact_detail')}/fact_detail"
-    lake_plans.write_lake_detail(tables.feed_lines(spark, source_dir), tables.top_client_feed(spark, source_dir), path)
+    lines = tables.feed_lines(spark, source_dir, spread=True)
+    lake_plans.write_lake_detail(lines, tables.top_client_feed(spark, source_dir), path)
     return lake_plans.read_lake_detail(spark, path)
 
 
@@ -224,7 +226,7 @@ def fact_readback(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lake_touched_day_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write earlier files' detail, then rewrite only the days of the latest files."""
-    lines = tables.feed_lines(spark, source_dir)
+    lines = tables.feed_lines(spark, source_dir, spread=True)
     key_date = F.regexp_extract("feed_key", r"([0-9]{8})", 1)
     lines = lines.withColumn("key_date", F.when(key_date != "", key_date))
     latest = lines.agg(F.max("key_date")).first()[0]
@@ -239,7 +241,8 @@ def lake_touched_day_overwrite(spark: SparkSession, source_dir: str) -> DataFram
 
 def _registered_facts(spark: SparkSession, source_dir: str, job: str) -> dict[str, str]:
     run = new_run_dir(spark, job)
-    lake_plans.lake_facts(spark, tables.feed_lines(spark, source_dir), tables.top_client_feed(spark, source_dir), run)
+    lines = tables.feed_lines(spark, source_dir, spread=True)
+    lake_plans.lake_facts(spark, lines, tables.top_client_feed(spark, source_dir), run)
     return lake_plans.register_lake_tables(spark, run, f"{job}_{run.rsplit('/', 1)[-1][:12]}")
 
 

@@ -35,6 +35,7 @@ from tatflow.schemas import (
     TOP_CLIENT_LENGTH_LIMITS,
     WAREHOUSE_SUMMARY_SCHEMA,
 )
+from tatflow.session import materialize
 from tatflow.sinks.tables import create_star_schema
 
 STATUS_COLUMNS = ["feed_key", "lines", "bad_lines", "status", "subject", "body"]
@@ -161,8 +162,8 @@ def appended_summaries(lines: DataFrame, top: DataFrame, landed: DataFrame) -> D
     accumulated by a window per (day, client) and each running state is
     repeated for every load until that group next changes.
     """
-    verdicts = file_verdicts(lines).persist()
-    order = load_order(verdicts.where("accepted").select("feed_key"), landed).persist()
+    verdicts = file_verdicts(lines)
+    order = materialize(load_order(verdicts.where("accepted").select("feed_key"), landed))
     order = order.withColumn("k", F.col("load_rank")).select("feed_key", "k")
     loads = order.count()
     detail = warehouse_detail(lines.join(order.select("feed_key"), on=["feed_key"], how="left_semi"), top, keep=["feed_key"])
@@ -237,7 +238,7 @@ def top_list_restatement(
     see the change; the lake rebuilds every file under the new list.
     """
     verdicts = file_verdicts(warehouse_lines)
-    order = load_order(verdicts.select("feed_key", "accepted"), landed).persist()
+    order = materialize(load_order(verdicts.select("feed_key", "accepted"), landed))
     half = order.count() // 2
     ranked = order.select("feed_key", "accepted", (F.col("load_rank") <= half).alias("early"))
     ranked = bounded_broadcast(ranked)
@@ -283,7 +284,7 @@ def stage_positional_load(spark: SparkSession, loaded: DataFrame, database: str)
         .agg(F.count(F.lit(1)).alias("lines"), F.count_if("malformed").alias("malformed_lines"))
         .withColumn("staged", F.col("malformed_lines") == 0)
     )
-    files = files.persist()
+    files = materialize(files)
     ok = files.where("staged").select("feed_key")
     loaded.join(ok, on=["feed_key"], how="left_semi").select("feed_key", *FEED_COLUMNS).write.insertInto(
         f"{database}.stg_investigations", overwrite=True
@@ -294,7 +295,7 @@ def stage_positional_load(spark: SparkSession, loaded: DataFrame, database: str)
 
 def limited_insert(lines: DataFrame, top: DataFrame, table: str, n: int = 10) -> None:
     """Insert at most ``n`` arbitrary detail rows of accepted files into ``table``."""
-    verdicts = file_verdicts(lines).persist()
+    verdicts = file_verdicts(lines)
     detail = warehouse_detail(accepted_lines(lines, verdicts), top)
     detail.limit(n).write.insertInto(table)
 

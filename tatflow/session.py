@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Hadoop and Parquet settings that keep commit markers and summary files out
 # of the written datasets, so readers see only data files.
@@ -33,3 +33,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/tatflow/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate results (per-file verdicts, file rankings)
+    that several later steps read: they are computed once, read back
+    identically by every reader, and survive the loss of any executor.
+    """
+    return df.checkpoint(eager=True)

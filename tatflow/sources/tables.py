@@ -27,13 +27,15 @@ def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df
 
 
-def feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+def feed_lines(spark: SparkSession, source_dir: str, spread: bool = False) -> DataFrame:
     """Transaction feed lines as text, with the key of the file they came from.
 
-    The feed is the one large table and every line is parsed, so a scan that
-    yields fewer tasks than cores is spread first.
+    ``spread=True`` is for jobs that parse every line in full: there a scan
+    that yields fewer tasks than cores is worth spreading first.  Light jobs
+    (hashing, counting, lookups) are faster on the scan as it is.
     """
-    return spread_small_scan(spark, read_table(spark, source_dir, "inquiry_feed"))
+    lines = read_table(spark, source_dir, "inquiry_feed")
+    return spread_small_scan(spark, lines) if spread else lines
 
 
 def client_feed(spark: SparkSession, source_dir: str) -> DataFrame:
