@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tatflow.functions.parsing import blank_to_null, day_first_date, integer_text
-from tatflow.functions.turnaround import case_turnaround as case_tat, first_turnaround, last_turnaround, partition_keys
 from tatflow.functions.joins import top_client_lookup as flag_top_clients
+from tatflow.functions.turnaround import case_turnaround as case_tat
+from tatflow.functions.turnaround import first_turnaround, last_turnaround, partition_keys
 from tatflow.operators import arrivals, quality, reports
-from tatflow.operators.lake import lake_detail, typed_feed
+from tatflow.operators.lake import lake_detail, lake_summary, typed_feed
 from tatflow.plans import lake as lake_plans
 from tatflow.plans import warehouse as wh
 from tatflow.schemas import CLIENT_TEXT_SCHEMA, DATE_COLUMNS
@@ -32,7 +33,7 @@ from tatflow.sources.events import decode_arrival_events
 YEAR_END_FIRST_DAY = dt.date(2024, 12, 23)
 YEAR_END_LAST_DAY = dt.date(2025, 1, 3)
 
-# Rows shown by ``ordered_preview`` and inserted by the trial load.
+# Rows shown by ``ordered_preview``.
 PREVIEW_ROWS = 5
 
 
@@ -267,6 +268,8 @@ def warehouse_client_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     try:
         wh.reload_clients(spark, tables.client_feed(spark, source_dir), database)
     except wh.LoadRejected:
+        # The feed broke a constraint: the dimension keeps its earlier rows,
+        # which are then this job's answer.
         pass
     return spark.table(f"{database}.dim_clients")
 
@@ -277,10 +280,13 @@ def warehouse_top_client_reload(spark: SparkSession, source_dir: str) -> DataFra
     try:
         wh.reload_top_clients(spark, tables.top_client_feed(spark, source_dir), database)
     except wh.LoadRejected:
+        # A rejected feed leaves the dimension as it was.
         pass
     return spark.table(f"{database}.dim_clients_top")
 
 
+# Summaries ------------------------------------------------------------------------
+
 
 def client_day_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per business day and client: total and average turnaround, value, cases.
@@ -288,8 +294,6 @@ def client_day_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     The lake summary computed straight from the landed feed and top-client
     list, without publishing anything.
     """
-    from tatflow.operators.lake import lake_summary
-
     return lake_summary(_lake_detail(spark, source_dir))
 
 
