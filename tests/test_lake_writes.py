@@ -74,3 +74,32 @@ def test_client_snapshots_keep_text_whole(spark):
     assert sorted(back.collect()) == sorted(clients.collect())
     assert spark.read.parquet(paths["dim_clients_top"]).count() == 2
     assert back.where(F.col("client_name").contains(",")).count() == 2
+
+
+def test_lake_keeps_numbers_the_warehouse_rejects(spark):
+    row = list(golden.GOLDEN_LINES[0])
+    row[8], row[9] = "40000", "12.5"
+    (r,) = lake_detail(golden.lines(spark, [tuple(row)]), golden.top(spark)).collect()
+    assert (r.ropn_cn, r.inqr_amt) == (40000, 12.5)
+
+
+def test_directory_scan_keeps_keys_and_reads_header_only_files_as_empty(spark):
+    from tatflow.sources.csv_feeds import csv_scan_directory
+    from tatflow.schemas import FEED_COLUMNS
+
+    root = tempfile.mkdtemp(prefix="landing-")
+    os.makedirs(f"{root}/large/s1")
+    os.makedirs(f"{root}/small")
+    header = ",".join(FEED_COLUMNS) + "\n"
+    # Made-up owner names holding a comma and a doubled quote, in standard CSV quoting.
+    line = '01-06-2020,1,I1,C1,20-05-2020,01-05-2020,04-05-2020,,1,100,USD,"Owner, ""A"""\n'
+    with open(f"{root}/large/s1/investigations_20200601_1 (resend).csv", "w") as fh:
+        fh.write(header + line + line)
+    with open(f"{root}/large/s1/investigations_20200601_2.csv", "w") as fh:
+        fh.write(header)
+    with open(f"{root}/small/clients_top.csv", "w") as fh:
+        fh.write("client_id,top_client_ind\nC1,Y\n")
+    rows = csv_scan_directory(spark, root, "large").collect()
+    assert len(rows) == 2
+    assert {r.feed_key for r in rows} == {"large/s1/investigations_20200601_1 (resend).csv"}
+    assert rows[0].case_own_nm == 'Owner, "A"' and rows[0].last_ropned_dt is None
