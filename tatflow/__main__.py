@@ -1,7 +1,7 @@
 """Run one job and write its result as Parquet.
 
-    spark-submit -m tatflow JOB SOURCE_DIR OUTPUT_PATH
     python -m tatflow JOB SOURCE_DIR OUTPUT_PATH
+    spark-submit --py-files tatflow.zip tatflow/__main__.py JOB SOURCE_DIR OUTPUT_PATH
 
 ``JOB`` names a function of ``tatflow.jobs`` (``python -m tatflow --list``
 prints them).  The session comes from the environment (``spark-submit`` or
