@@ -42,4 +42,7 @@ def materialize(df: DataFrame) -> DataFrame:
     that several later steps read: they are computed once, read back
     identically by every reader, and survive the loss of any executor.
     """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/checkpoints")
     return df.checkpoint(eager=True)
