@@ -509,8 +509,8 @@ LIMIT {PREVIEW_ROWS}
 """
 
 _SQL_DECODED = """
-SELECT message_id, received_at,
-       try_cast(r ->> 'eventTime' AS TIMESTAMPTZ) AS event_time,
+SELECT message_id, timezone('UTC', received_at) AS received_at,
+       timezone('UTC', try_cast(r ->> 'eventTime' AS TIMESTAMPTZ)) AS event_time,
        r ->> 'eventName' AS event_name,
        r -> 's3' -> 'bucket' ->> 'name' AS bucket,
        url_decode(replace(r -> 's3' -> 'object' ->> 'key', '+', ' ')) AS object_key,
