@@ -76,9 +76,15 @@ def csv_scan_directory(
     return df.select(relative_key(F.col("_metadata.file_path"), root).alias("feed_key"), *names)
 
 
+def listed_key(path: Column, root: str) -> Column:
+    """The object key of a path from a file listing (already decoded)."""
+    marker = root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
+    return F.substring_index(path, marker, -1)
+
+
 def delimited_bulk_load(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     columns: list[str] = FEED_COLUMNS,
     delimiter: str = ",",
     root: str | None = None,
@@ -109,6 +115,8 @@ def delimited_bulk_load(
         .csv(path)
     )
     key_root = root if root is not None else path
+    if not isinstance(key_root, str):
+        raise ValueError("give the landing root when loading a list of files")
     return df.select(
         relative_key(F.col("_metadata.file_path"), key_root).alias("feed_key"),
         *columns,
