@@ -31,3 +31,31 @@ def test_no_python_evaluation_in_row_paths(spark):
     for df in (lake_summary(lake_detail(golden.lines(spark), golden.top(spark))), file_verdicts(lines)):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_preview_is_a_top_n_not_a_full_sort(spark):
+    from tatflow.operators.quality import ordered_preview
+
+    plan = _plan(ordered_preview(lake_detail(golden.lines(spark), golden.top(spark)), 5))
+    assert "TakeOrderedAndProject" in plan
+
+
+def test_column_profile_is_one_aggregation_pass(spark):
+    from tatflow.operators.quality import column_profile
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = column_profile(lake_detail(golden.lines(spark), golden.top(spark)), ["ropn_cn", "inqr_amt", "first_tat"])
+        plan = _plan(df)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("HashAggregate") == 2 and plan.count("Exchange SinglePartition") == 1
+    assert [r.column_name for r in df.collect()] == ["ropn_cn", "inqr_amt", "first_tat"]
+
+
+def test_scan_reads_only_the_columns_a_summary_needs(spark, data_root):
+    from tatflow import jobs
+
+    plan = _plan(jobs.client_day_summary(spark, f"{data_root}/sf0.001"))
+    scan = [line for line in plan.splitlines() if "inquiry_feed" in line][0]
+    assert "case_own_nm" not in scan and "prpc_lob_seq_id" not in scan and "bus_dt" in scan
