@@ -326,3 +326,18 @@ def warehouse_dimension(spark: SparkSession, landing_root: str, key: str, databa
     finally:
         loaded.unpersist()
     return route_name
+
+
+def rejected_file_lines(lines: DataFrame) -> DataFrame:
+    """Every line of each rejected file, with all the rules it breaks.
+
+    Clean lines of a rejected file are listed too, with an empty
+    ``broken_rules``, so the file can be repaired and resent whole.
+    """
+    from tatflow.operators.warehouse import feed_line_violations
+
+    verdicts = file_verdicts(lines)
+    rejected = verdicts.where(~F.col("accepted")).select("feed_key")
+    return lines.join(rejected, on=["feed_key"], how="left_semi").select(
+        "feed_key", *FEED_COLUMNS, feed_line_violations().alias("broken_rules")
+    )
