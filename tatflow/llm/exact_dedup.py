@@ -16,6 +16,11 @@ def sized_texts(docs: DataFrame, text: str) -> DataFrame:
     return docs.withColumns({"size": F.octet_length(whole), "prefix": F.xxhash64(F.substring(whole, 1, PREFIX))})
 
 
+def shared_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys that more than one row has."""
+    return rows.groupBy(*keys).agg(F.sum("copies").alias("n")).where("n > 1").select(*keys)
+
+
 def identical_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """For each row of ``docs``, which row of its group of identical texts stays.
 
@@ -36,11 +41,12 @@ def identical_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     light = stored(
         sized.groupBy("doc_id", "size", "prefix").agg(F.count(F.lit(1)).alias("copies")), "identical_texts"
     )
-    lengths = light.groupBy("size").agg(F.sum("copies").alias("n")).where("n > 1").select("size")
+    # The keys of groups are written, so that a join can split a group that holds many rows.
+    lengths = stored(shared_keys(light, ["size"]), "identical_texts")
     same_length = light.join(lengths, "size", "left_semi")
-    prefixes = same_length.groupBy("size", "prefix").agg(F.sum("copies").alias("n")).where("n > 1")
-    shared = same_length.join(prefixes.select("size", "prefix"), ["size", "prefix"], "left_semi")
-    alone = light.join(prefixes.select("size", "prefix"), ["size", "prefix"], "left_anti")
+    prefixes = stored(shared_keys(same_length, ["size", "prefix"]), "identical_texts")
+    shared = same_length.join(prefixes, ["size", "prefix"], "left_semi")
+    alone = light.join(prefixes, ["size", "prefix"], "left_anti")
 
     survivors = shared.select(F.col("doc_id").alias("id"), F.col("size").alias("s"), F.col("prefix").alias("p"))
     full = (
@@ -58,7 +64,7 @@ def identical_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     columns = ["doc_id", "keep_id", "group_size", "kept", "size", "prefix", "digest"]
     stays = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)
     judged = (
-        full.join(groups, "digest")
+        full.join(stored(groups, "identical_texts"), "digest")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
         .withColumn("kept", stays)
         .select(*columns)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tatflow.llm import bpe, exact_dedup, line_dedup, mixing, secret_ledger, simhash, token_counts, toxicity
+from tatflow.llm import bpe, class_lm, exact_dedup, line_dedup, mixing, secret_ledger, simhash, token_counts, toxicity
 from tatflow.session import new_run_dir
 from tatflow.sources.tables import read_table
 
@@ -59,6 +59,15 @@ def token_id_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability of every document by a class bigram model learned outside the held-out fold 1."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold(F.col("doc_id")) == 1, F.lit(False))
+    return class_lm.score_texts(docs, ~held_out).select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def repeated_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines dropped from every document because others hold them too, and a digest of the rest."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
