@@ -23,7 +23,7 @@ WORD_PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N
 # scanning all of them for each merge would take quadratic time.
 SHORT_WORD = 256
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 NO_MERGE = 1 << 30
 
 

@@ -17,6 +17,8 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # ASCII white space in the SQL regular expressions.
 ASCII_SPACE = r"[\x20\x09-\x0D]"
 
+PART = 500
+
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = ASCII_UPPER.lower()
 
@@ -37,7 +39,9 @@ def per_text(parse: Callable[[], Callable[[str], tuple]], schema: str) -> Callab
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         one = parse()
         for texts in batches:
-            yield pd.DataFrame([one(t or "") for t in texts], columns=names)
+            # Results leave in small parts, as they can be larger than the texts.
+            for at in range(0, len(texts), PART):
+                yield pd.DataFrame([one(t or "") for t in texts.iloc[at : at + PART]], columns=names)
 
     return F.pandas_udf(run, schema)
 
