@@ -79,13 +79,13 @@ def work_queue(decoded: DataFrame) -> DataFrame:
     )
 
 
-def dimension_changes(decoded: DataFrame) -> DataFrame:
+def dimension_changes(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Client reference arrivals flagged ``changed`` when their content differs.
 
     Within a key, records are ordered by event time, receipt time and message
     id; the first record and any record whose eTag or size differs from the
     previous one require a reload.  The window holds only the arrivals of two
-    reference files, which grow by a few records a day.
+    reference files, which grow by a few records a day.  Columns in ``keep`` are passed on.
     """
     refs = decoded.where(F.col("object_key").isin(ALL_CLIENTS_KEY, TOP_CLIENTS_KEY))
     w = Window.partitionBy("object_key").orderBy("event_time", "received_at", "message_id")
@@ -94,5 +94,5 @@ def dimension_changes(decoded: DataFrame) -> DataFrame:
     first = F.row_number().over(w) == 1
     changed = first | ~F.col("etag").eqNullSafe(prev_etag) | ~F.col("size_bytes").eqNullSafe(prev_size)
     return refs.select(
-        "object_key", "message_id", "event_time", "etag", "size_bytes", changed.alias("changed")
+        "object_key", "message_id", "event_time", "etag", "size_bytes", changed.alias("changed"), *(keep or [])
     )

@@ -58,11 +58,20 @@ def new_warehouse(spark: SparkSession, root: str, name: str | None = None) -> st
 
 
 def reload_dimension(feed: DataFrame, table: str, columns: list[str], limits: dict[str, int]) -> None:
-    """Replace a dimension with every feed line, or raise and change nothing."""
+    """Replace a dimension with every feed line, or raise and change nothing.
+
+    Lines are written to a new folder first, and then the table is pointed at it, so
+    a write that fails leaves the old rows in place.  Empty text is stored as NULL.
+    """
     bad = feed.where(F.size(dimension_violations(limits)) > 0).limit(1).count()
     if bad:
         raise LoadRejected(f"{table}: feed has lines breaking declared constraints")
-    feed.select(*columns).write.insertInto(table, overwrite=True)
+    spark = feed.sparkSession
+    described = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()["data_type"]
+    location = f"{described.split('/load_')[0]}/load_{uuid.uuid4().hex}"
+    feed.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in columns]).write.parquet(location)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
 
 
 def reload_clients(spark: SparkSession, feed: DataFrame, database: str) -> None:
@@ -174,7 +183,7 @@ def appended_summaries(lines: DataFrame, top: DataFrame, landed: DataFrame) -> D
         .agg(
             F.sum(tat).alias("s"),
             F.count(tat).alias("c"),
-            F.sum(F.col("inqr_amt").cast("long")).alias("v"),
+            F.try_sum(F.col("inqr_amt").cast("long")).alias("v"),
             F.count("inqr_id").alias("r"),
         )
     )
@@ -185,7 +194,7 @@ def appended_summaries(lines: DataFrame, top: DataFrame, landed: DataFrame) -> D
         "k",
         F.sum("s").over(w).alias("total_tat"),
         F.sum("c").over(w).alias("tat_cnt"),
-        F.sum("v").over(w).alias("total_value"),
+        F.try_sum("v").over(w).alias("total_value"),
         F.sum("r").over(w).alias("rslv_cnt"),
         F.lead("k").over(w).alias("next_k"),
     )
@@ -203,12 +212,12 @@ def reconcile(detail: DataFrame, summary: DataFrame) -> DataFrame:
     d = detail.groupBy("bus_dt").agg(
         F.coalesce(F.sum(tat), F.lit(0)).alias("detail_tat"),
         F.count("inqr_id").alias("detail_cnt"),
-        F.coalesce(F.sum(F.col("inqr_amt").cast("long")), F.lit(0)).alias("detail_value"),
+        F.coalesce(F.try_sum(F.col("inqr_amt").cast("long")), F.lit(0)).alias("detail_value"),
     )
     s = summary.groupBy(F.col("bus_dt").alias("s_bus_dt")).agg(
         F.coalesce(F.sum("total_tat"), F.lit(0)).alias("summary_tat"),
         F.coalesce(F.sum("rslv_cnt"), F.lit(0)).alias("summary_cnt"),
-        F.coalesce(F.sum("total_value"), F.lit(0)).alias("summary_value"),
+        F.coalesce(F.try_sum("total_value"), F.lit(0)).alias("summary_value"),
     )
     joined = d.join(s, d["bus_dt"].eqNullSafe(s["s_bus_dt"]), "full")
     zero = F.lit(0).cast("long")
