@@ -145,21 +145,28 @@ def read_definition(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-def encode(docs: DataFrame, definition: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(
+    docs: DataFrame, definition: str, text: str = "text", ids: str = "ids", decoded: str | None = None
+) -> DataFrame:
     """Add ``ids``: the token ids of each whole text, as little-endian 32-bit integers.
 
     ``definition`` is the JSON of a lower-casing BPE tokenizer with word ends.
     It is read on the driver and broadcast, its size being that of the file.
     Null and empty texts have no ids.  All rows and columns stay, except that an
-    existing column ``ids`` is replaced; repeated rows get equal ids.
+    existing column ``ids`` is replaced; repeated rows get equal ids.  With ``decoded``, a column of
+    that name gets the text that the ids decode to, in the same pass over the texts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def parse():
         encoder = word_encoder(shared.value)
-        return lambda t: (encoder.encode(t),)
+        if decoded is None:
+            return lambda t: (encoder.encode(t), None)
+        return lambda t: (coded := encoder.encode(t), encoder.decode(coded))
 
-    return docs.withColumn(ids, per_text(parse, "ids binary")(F.col(text))["ids"])
+    coded = docs.withColumn("__coded", per_text(parse, "ids binary, decoded string")(F.col(text)))
+    added = {ids: F.col("__coded.ids")} | ({decoded: F.col("__coded.decoded")} if decoded else {})
+    return coded.withColumns(added).drop("__coded")
 
 
 def decode(docs: DataFrame, definition: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tatflow.llm.text import folded_words, stored
+from tatflow.llm.text import folded_words, send_few_texts, stored
 
 CLASSES = 32
 # A word is frequent if it makes up at least one in so many tokens, so there are
@@ -327,6 +327,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     be in.  Null counts as an empty text, a null ``training`` as false.  Without training texts
     both scores are 0.  Other columns are ignored.
     """
+    send_few_texts(docs.sparkSession)
     rows = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training")
     )

@@ -50,7 +50,7 @@ def token_id_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of tokens, and digests of the token ids and the decoded text, of every document."""
     definition = bpe.read_definition("word_bpe_49k.json")
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    coded = bpe.decode(bpe.encode(docs, definition), definition)
+    coded = bpe.encode(docs, definition, decoded="decoded")
     return coded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -19,6 +19,10 @@ ASCII_SPACE = r"[\x20\x09-\x0D]"
 
 PART = 500
 
+# Spark's setting for how many rows travel to Python at once, and its value for texts.
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1000
+
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = ASCII_UPPER.lower()
 
@@ -28,6 +32,16 @@ def folded_words(text: str) -> list[bytes]:
     return text.encode().lower().split()
 
 
+def send_few_texts(spark: SparkSession) -> None:
+    """Let at most ``BATCH_ROWS`` rows travel to Python at once for the rest of the session.
+
+    Spark counts rows and not bytes, and its usual 10,000 long texts would take much of an
+    executor's memory.
+    """
+    if int(spark.conf.get(BATCH_SETTING)) > BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+
+
 def per_text(parse: Callable[[], Callable[[str], tuple]], schema: str) -> Callable[[Column], Column]:
     """A vectorized UDF that maps each text (null counts as empty) to a struct.
 
@@ -35,6 +49,7 @@ def per_text(parse: Callable[[], Callable[[str], tuple]], schema: str) -> Callab
     vocabularies are loaded once and not per batch.
     """
     names = [field.split()[0] for field in schema.split(",")]
+    send_few_texts(SparkSession.active())
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         one = parse()
