@@ -19,13 +19,13 @@ from tatflow.functions.parsing import blank_to_null, day_first_date, integer_tex
 from tatflow.functions.joins import top_client_lookup as flag_top_clients
 from tatflow.functions.turnaround import case_turnaround as case_tat
 from tatflow.functions.turnaround import first_turnaround, last_turnaround, partition_keys
-from tatflow.operators import arrivals, quality, reports
+from tatflow.operators import arrivals, cases, histories, quality, reports
 from tatflow.operators.lake import lake_detail, lake_summary, typed_feed
 from tatflow.plans import lake as lake_plans
 from tatflow.plans import warehouse as wh
 from tatflow.schemas import CLIENT_TEXT_SCHEMA, DATE_COLUMNS
 from tatflow.session import new_run_dir
-from tatflow.sinks.files import parquet_append, partitioned_overwrite, read_back
+from tatflow.sinks.files import parquet_append, parquet_overwrite, partitioned_overwrite, read_back
 from tatflow.sources import tables
 from tatflow.sources.events import decode_arrival_events
 
@@ -312,6 +312,62 @@ def currency_split_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# Cases and histories ---------------------------------------------------------------
+
+
+def case_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per inquiry across all deliveries that report it."""
+    return cases.case_lifecycle(tables.feed_lines(spark, source_dir))
+
+
+def open_case_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per business day: cases entered, resolved and still open, and how old those are."""
+    return cases.open_case_backlog(tables.feed_lines(spark, source_dir))
+
+
+def client_month_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each client's turnaround per month, with name, top-client mark and the month before."""
+    return cases.client_month_scorecard(
+        tables.feed_lines(spark, source_dir), tables.client_feed(spark, source_dir), tables.top_client_feed(spark, source_dir)
+    )
+
+
+def client_snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Client reference file arrivals with the size of the content they carried."""
+    return histories.client_snapshot_history(
+        _decoded(spark, source_dir),
+        tables.read_table(spark, source_dir, "client_master_versions"),
+        tables.read_table(spark, source_dir, "client_top_versions"),
+    )
+
+
+def client_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write when each client name and each top-client flag was valid; returns the names."""
+    run = new_run_dir(spark, "client_dimension_history")
+    decoded = _decoded(spark, source_dir)
+    for name, key, table, value in (
+        ("top_clients", arrivals.TOP_CLIENTS_KEY, "client_top_versions", "top_client_ind"),
+        ("clients", arrivals.ALL_CLIENTS_KEY, "client_master_versions", "client_name"),
+    ):
+        history = histories.dimension_history(decoded, key, tables.read_table(spark, source_dir, table), value)
+        parquet_overwrite(history, f"{run}/{name}")
+    return read_back(spark, f"{run}/clients", history.schema)
+
+
+def landing_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction files with whether each was listed, announced and read."""
+    return histories.landing_reconciliation(
+        tables.landed_objects(spark, source_dir), _decoded(spark, source_dir), tables.feed_lines(spark, source_dir)
+    )
+
+
+def late_day_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per business day: its summary after the first file that touched it and after the last."""
+    return histories.late_day_restatement(
+        tables.feed_lines(spark, source_dir), tables.top_client_feed(spark, source_dir), tables.landed_objects(spark, source_dir)
+    )
+
+
 # Reference SQL ------------------------------------------------------------------
 #
 # Plain SQL statements of what several jobs return, written for DuckDB over
@@ -619,3 +675,88 @@ SELECT bus_dt, client_id, inqr_amt_ccy, sum(inqr_amt) AS total_value, count(*) A
 FROM ({_SQL_LAKE_DETAIL})
 GROUP BY bus_dt, client_id, inqr_amt_ccy
 """
+
+CASE_LIFECYCLE_SQL = f"""
+WITH raw AS (SELECT feed_key, client_id, inqr_id, md5(CAST(row(bus_dt, prpc_lob_seq_id, inqr_id, client_id, calc_rslv_dt,
+                    case_entr_dt, frst_rslv_dt, last_ropned_dt, ropn_cn, inqr_amt, inqr_amt_ccy, case_own_nm) AS VARCHAR)) AS line,
+                    {_sql_date('bus_dt')} AS b, {_sql_date('case_entr_dt')} AS e, {_sql_date('frst_rslv_dt')} AS f,
+                    {_sql_date('calc_rslv_dt')} AS c, {_sql_int('ropn_cn')} AS r
+             FROM inquiry_feed WHERE inqr_id IS NOT NULL)
+SELECT inqr_id, count(DISTINCT line) AS reports, count(DISTINCT feed_key) AS files, count(DISTINCT client_id) AS clients,
+       min(b) AS first_bus_dt, max(b) AS last_bus_dt, min(e) AS case_entr_dt, min(f) AS frst_rslv_dt,
+       max(c) AS calc_rslv_dt, max(r) AS ropn_cn, CAST(max(c) - min(e) AS INTEGER) AS days_to_resolve
+FROM raw GROUP BY inqr_id
+"""
+
+OPEN_CASE_BACKLOG_SQL = f"""
+WITH cases AS (SELECT * FROM ({CASE_LIFECYCLE_SQL}) WHERE case_entr_dt IS NOT NULL
+               AND (calc_rslv_dt IS NULL OR calc_rslv_dt >= case_entr_dt)),
+days AS (SELECT DISTINCT bus_dt AS d FROM ({_SQL_TYPED_FEED}) WHERE bus_dt IS NOT NULL)
+SELECT d AS bus_dt, count(*) FILTER (WHERE case_entr_dt = d) AS entered, count(*) FILTER (WHERE calc_rslv_dt = d) AS resolved,
+       count(*) FILTER (WHERE is_open) AS open_cases, avg(d - case_entr_dt) FILTER (WHERE is_open) AS avg_age_days,
+       min(case_entr_dt) FILTER (WHERE is_open) AS oldest_entr_dt
+FROM (SELECT *, case_entr_dt <= d AND (calc_rslv_dt IS NULL OR calc_rslv_dt > d) AS is_open FROM days LEFT JOIN cases ON true)
+GROUP BY d
+"""
+
+CLIENT_MONTH_SCORECARD_SQL = f"""
+WITH inquiry_feed AS (SELECT DISTINCT '' AS feed_key, * EXCLUDE (feed_key) FROM main.inquiry_feed),
+m AS (SELECT CAST(date_trunc('month', bus_dt) AS DATE) AS month, client_id, count(DISTINCT inqr_id) AS cases,
+             quantile_disc(tat, 0.5) AS median_tat, quantile_disc(tat, 0.9) AS p90_tat
+      FROM (SELECT *, CAST((frst_rslv_dt - case_entr_dt) + (calc_rslv_dt - last_ropned_dt) AS INTEGER) AS tat
+            FROM ({_SQL_TYPED_FEED})) WHERE bus_dt IS NOT NULL AND client_id IS NOT NULL GROUP BY ALL)
+SELECT m.month, m.client_id, (SELECT min(client_name) FROM client_master c WHERE c.client_id = m.client_id) AS client_name,
+       m.client_id IN (SELECT client_id FROM client_top_list WHERE top_client_ind = 'Y' AND client_id IS NOT NULL) AS top_client,
+       m.cases, m.median_tat, m.p90_tat, p.median_tat AS previous_median_tat
+FROM m LEFT JOIN m p ON p.client_id = m.client_id AND p.month + INTERVAL 1 MONTH = m.month
+"""
+
+CLIENT_SNAPSHOT_HISTORY_SQL = f"""
+WITH a AS (SELECT DISTINCT object_key, event_time, etag FROM ({ARRIVAL_EVENT_DECODE_SQL})
+           WHERE object_key IN ('small/clients_all.csv', 'small/clients_top.csv')),
+v AS (SELECT 'small/clients_all.csv' AS k, etag, client_id FROM client_master_versions
+      UNION ALL SELECT 'small/clients_top.csv', etag, client_id FROM client_top_versions)
+SELECT object_key, event_time, a.etag, count(v.k) AS row_count, count(DISTINCT client_id) AS key_count
+FROM a LEFT JOIN v ON v.k = object_key AND v.etag = a.etag GROUP BY ALL
+"""
+
+CLIENT_DIMENSION_HISTORY_SQL = f"""
+WITH s AS (SELECT etag, event_time, row_number() OVER (ORDER BY event_time) AS v, lead(event_time) OVER (ORDER BY event_time) AS next_time
+           FROM (SELECT * FROM ({ARRIVAL_EVENT_DECODE_SQL}) WHERE object_key = 'small/clients_all.csv' AND event_time IS NOT NULL
+                 QUALIFY row_number() OVER (PARTITION BY event_time
+                         ORDER BY received_at DESC NULLS LAST, message_id DESC NULLS LAST, etag DESC NULLS LAST) = 1)),
+h AS (SELECT DISTINCT client_id, client_name, v, event_time, next_time FROM client_master_versions JOIN s USING (etag)),
+r AS (SELECT *, v - row_number() OVER (PARTITION BY client_id, client_name ORDER BY v) AS run FROM h)
+SELECT client_id, client_name, min(event_time) AS valid_from, arg_max_null(next_time, v) AS valid_to
+FROM r GROUP BY client_id, client_name, run
+"""
+
+LANDING_RECONCILIATION_SQL = f"""
+WITH d AS ({ARRIVAL_EVENT_DECODE_SQL}),
+k AS (SELECT object_key FROM landed_objects UNION SELECT object_key FROM d UNION SELECT feed_key FROM inquiry_feed),
+x AS (SELECT object_key, object_key IN (SELECT object_key FROM landed_objects WHERE object_key IS NOT NULL) AS listed,
+             (SELECT count(DISTINCT message_id) FROM d WHERE d.object_key = k.object_key) AS notices,
+             (SELECT count(*) FROM inquiry_feed f WHERE f.feed_key = k.object_key) AS lines,
+             (SELECT count(*) FROM d JOIN landed_objects l USING (object_key, etag) WHERE d.object_key = k.object_key) AS current
+      FROM k WHERE starts_with(object_key, 'large/'))
+SELECT object_key, listed, notices, lines,
+       CASE WHEN NOT listed THEN 'not_listed' WHEN notices = 0 THEN 'not_announced'
+            WHEN current = 0 THEN 'outdated_notice' WHEN lines = 0 THEN 'no_lines' END AS gap
+FROM x
+"""
+
+LATE_DAY_RESTATEMENT_SQL = f"""
+WITH d AS (SELECT x.*, CAST(first_tat AS BIGINT) + last_tat AS tat, r.rank,
+                  coalesce(try_strptime(regexp_extract(feed_key, 'investigations_([0-9]{{8}})', 1), '%Y%m%d') > bus_dt, false) AS late
+           FROM ({_SQL_LAKE_DETAIL}) x
+           JOIN (SELECT feed_key, row_number() OVER (ORDER BY last_modified NULLS LAST, feed_key) AS rank
+                 FROM (SELECT DISTINCT feed_key FROM inquiry_feed) LEFT JOIN landed_objects ON object_key = feed_key) r USING (feed_key)),
+b AS (SELECT bus_dt AS touched, min(rank) AS lo FROM d GROUP BY bus_dt)
+SELECT bus_dt, count(DISTINCT feed_key) AS files, arg_min(feed_key, rank) AS first_key, arg_max(feed_key, rank) AS last_key,
+       count(*) FILTER (WHERE late) AS late_rows,
+       count(inqr_id) FILTER (WHERE rank = lo) AS first_rslv_cnt, count(inqr_id) AS last_rslv_cnt,
+       CAST(sum(tat) FILTER (WHERE rank = lo) AS BIGINT) AS first_total_tat, CAST(sum(tat) AS BIGINT) AS last_total_tat,
+       avg(tat) FILTER (WHERE rank = lo) AS first_avg_tat, avg(tat) AS last_avg_tat,
+       sum(inqr_amt) FILTER (WHERE rank = lo) AS first_total_value, sum(inqr_amt) AS last_total_value
+FROM d JOIN b ON bus_dt IS NOT DISTINCT FROM touched GROUP BY bus_dt
+"""

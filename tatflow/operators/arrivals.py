@@ -85,10 +85,11 @@ def dimension_changes(decoded: DataFrame, keep: list[str] | None = None) -> Data
     Within a key, records are ordered by event time, receipt time and message
     id; the first record and any record whose eTag or size differs from the
     previous one require a reload.  The window holds only the arrivals of two
-    reference files, which grow by a few records a day.  Columns in ``keep`` are passed on.
+    reference files, which grow by a few records a day.  Columns in ``keep`` are passed on,
+    and put records in order that are otherwise alike.
     """
     refs = decoded.where(F.col("object_key").isin(ALL_CLIENTS_KEY, TOP_CLIENTS_KEY))
-    w = Window.partitionBy("object_key").orderBy("event_time", "received_at", "message_id")
+    w = Window.partitionBy("object_key").orderBy("event_time", "received_at", "message_id", *(keep or []))
     prev_etag = F.lag("etag").over(w)
     prev_size = F.lag("size_bytes").over(w)
     first = F.row_number().over(w) == 1

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tatflow.functions.joins import bounded_broadcast
 from tatflow.functions.ranking import global_row_number
 from tatflow.functions.turnaround import case_turnaround
-from tatflow.operators.arrivals import PROCESSED_SUBJECT, size_text
+from tatflow.operators.arrivals import ALL_CLIENTS_KEY, PROCESSED_SUBJECT, TOP_CLIENTS_KEY, TRANSACTION_PREFIX, size_text
 from tatflow.operators.lake import lake_detail
 from tatflow.operators.quality import dimension_violations
 from tatflow.operators.warehouse import (
@@ -37,6 +37,7 @@ from tatflow.schemas import (
 )
 from tatflow.session import materialize
 from tatflow.sinks.tables import create_star_schema
+from tatflow.sources.csv_feeds import delimited_bulk_load, feed_listing
 
 STATUS_COLUMNS = ["feed_key", "lines", "bad_lines", "status", "subject", "body"]
 
@@ -101,6 +102,18 @@ def load_status(verdicts: DataFrame, landed: DataFrame | None = None) -> DataFra
     )
 
 
+def with_empty_files(verdicts: DataFrame, files: DataFrame) -> DataFrame:
+    """Add a verdict for each of ``files`` (``feed_key``) without lines: an accepted, empty load."""
+    zero = F.lit(0).cast("long")
+    empty = (
+        files.select("feed_key")
+        .distinct()
+        .join(verdicts.select("feed_key"), on=["feed_key"], how="left_anti")
+        .select("feed_key", zero.alias("lines"), zero.alias("bad_lines"), F.lit(True).alias("accepted"))
+    )
+    return verdicts.unionByName(empty)
+
+
 def stage_files(spark: SparkSession, lines: DataFrame, database: str) -> DataFrame:
     """Empty the staging table and fill it with the lines of accepted files.
 
@@ -123,13 +136,15 @@ def warehouse_facts(
     database: str,
     summary_mode: str = "refresh",
     landed: DataFrame | None = None,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Stage, check and append detail, then summarise all stored detail.
 
     ``summary_mode="refresh"`` replaces the summary with one of all stored
     detail; ``"append"`` adds a full summary after every load without
     clearing earlier ones.  Returns the per-file status rows, which are also
-    appended to the load status table.
+    appended to the load status table.  ``files`` lists the ``feed_key`` of every file
+    of the load, so that those with only a header get a status row too.
     """
     if summary_mode not in ("refresh", "append"):
         raise ValueError(f"unknown summary mode {summary_mode!r}")
@@ -138,12 +153,77 @@ def warehouse_facts(
     warehouse_detail(staged, top).write.insertInto(f"{database}.fact_detail")
     summary = warehouse_summary(spark.table(f"{database}.fact_detail"))
     summary.write.insertInto(f"{database}.fact_summ", overwrite=summary_mode == "refresh")
-    status = load_status(verdicts, landed)
-    status.write.insertInto(f"{database}.load_status")
+    judged = verdicts if files is None else with_empty_files(verdicts, files)
+    load_status(judged, landed).write.insertInto(f"{database}.load_status")
     verdicts.unpersist()
     return spark.table(f"{database}.load_status")
 
 
+def warehouse_facts_from_landing(
+    spark: SparkSession, landing_root: str, database: str, prefix: str = "large", summary_mode: str = "refresh"
+) -> DataFrame:
+    """Load every feed file under ``landing_root/prefix`` into the warehouse facts.
+
+    Clients are flagged by the stored top-client dimension.  Files are loaded by position, and
+    the listing gives each its size and a status row, even if it has only a header.
+    Returns the load status table.
+    """
+    folder = f"{landing_root.rstrip('/')}/{prefix}"
+    listed = feed_listing(spark, folder, landing_root)
+    loaded = delimited_bulk_load(spark, folder, root=landing_root).persist()
+    try:
+        return warehouse_facts(
+            spark,
+            loaded,
+            spark.table(f"{database}.dim_clients_top"),
+            database,
+            summary_mode=summary_mode,
+            landed=listed.withColumnRenamed("feed_key", "object_key"),
+            files=listed,
+        )
+    finally:
+        loaded.unpersist()
+
+
+def load_in_order(
+    spark: SparkSession, lines: DataFrame, landed: DataFrame, lists: DataFrame, versions: DataFrame, database: str
+) -> DataFrame:
+    """Load feeds and top-client lists in the order in which they landed; returns the stored detail.
+
+    ``lists`` has the arrivals of the list (``event_time, received_at, message_id, etag``) and
+    ``versions`` the lines of each ``etag``.  A list replaces the dimension if all its lines pass; each
+    feed is flagged by the dimension stored when it landed, and feeds between two lists load
+    together.  At equal times a list comes first.  Feeds that ``landed`` does not name are left out.
+    """
+    order = [F.col(c).asc_nulls_first() for c in ("event_time", "received_at", "message_id", "etag")]
+    # One file's arrivals, a few records a day.  Microseconds keep their order exactly on the driver.
+    arrived = lists.distinct().orderBy(*order).select(F.unix_micros("event_time").alias("at"), "etag").collect()
+    changes = [(None, None)]
+    for at, etag in arrived:
+        if len(changes) == 1 or etag != changes[-1][1]:
+            changes.append((at, etag))
+    files = landed.where(F.col("object_key").startswith(TRANSACTION_PREFIX)).select(
+        F.col("object_key").alias("feed_key"), F.unix_micros("last_modified").alias("at")
+    )
+    for i, (since, etag) in enumerate(changes):
+        if i:
+            try:
+                reload_top_clients(spark, versions.where(F.col("etag") == F.lit(etag).cast("string")), database)
+            except LoadRejected:
+                # The dimension keeps its earlier rows, and later loads go on with them.
+                pass
+        due = files
+        if i and since is not None:
+            due = due.where(F.coalesce(F.col("at") >= since, F.lit(True)))
+        if i + 1 < len(changes):
+            until = changes[i + 1][0]
+            due = due.where(F.lit(False) if until is None else F.col("at") < until)
+        if due.limit(1).count():
+            own = lines.join(due.select("feed_key"), "feed_key", "left_semi")
+            warehouse_facts(spark, own, spark.table(f"{database}.dim_clients_top"), database, landed=landed, files=due)
+    return spark.table(f"{database}.fact_detail")
+
+
 def violations_report(lines: DataFrame) -> DataFrame:
     """Every line and rule that would fail a warehouse load."""
     return line_violations(lines, ["feed_key", "inqr_id"]).select(
@@ -206,6 +286,17 @@ def appended_summaries(lines: DataFrame, top: DataFrame, landed: DataFrame) -> D
     ).select(*[f.name for f in WAREHOUSE_SUMMARY_SCHEMA.fields])
 
 
+def append_load_summaries(
+    spark: SparkSession, lines: DataFrame, top: DataFrame, landed: DataFrame, database: str
+) -> DataFrame:
+    """Append to ``fact_summ`` what loading the files one at a time in append mode adds.
+
+    Returns the summary table, which keeps what it held before.
+    """
+    appended_summaries(lines, top, landed).write.insertInto(f"{database}.fact_summ")
+    return spark.table(f"{database}.fact_summ")
+
+
 def reconcile(detail: DataFrame, summary: DataFrame) -> DataFrame:
     """Per business day, detail totals against summary totals."""
     tat = case_turnaround()
@@ -252,9 +343,15 @@ def top_list_restatement(
     ranked = order.select("feed_key", "accepted", (F.col("load_rank") <= half).alias("early"))
     ranked = bounded_broadcast(ranked)
     ok = warehouse_lines.join(ranked.where("accepted"), on=["feed_key"], how="inner")
-    early = warehouse_detail(ok.where("early"), top_before, keep=["feed_key"])
-    late = warehouse_detail(ok.where("not early"), top_after, keep=["feed_key"])
-    warehouse = early.unionByName(late).select(F.lit("warehouse").alias("profile"), "feed_key", "top_client_ind")
+    # Only the flag is asked for, so lines need no parsing, and one join serves both list versions.
+    lists = top_before.select("client_id", "top_client_ind", F.lit(True).alias("early")).unionByName(
+        top_after.select("client_id", "top_client_ind", F.lit(False).alias("early"))
+    )
+    warehouse = (
+        ok.select("feed_key", "client_id", "early")
+        .join(bounded_broadcast(lists), on=["client_id", "early"], how="left")
+        .select(F.lit("warehouse").alias("profile"), "feed_key", "top_client_ind")
+    )
     lake = lake_detail(lake_lines, top_after, keep=["feed_key"]).select(
         F.lit("lake").alias("profile"), "feed_key", "top_client_ind"
     )
@@ -317,9 +414,6 @@ def warehouse_dimension(spark: SparkSession, landing_root: str, key: str, databa
     ``LoadRejected``, leaving the dimension unchanged.  Any other key is
     ``unrouted`` and changes nothing.
     """
-    from tatflow.operators.arrivals import ALL_CLIENTS_KEY, TOP_CLIENTS_KEY
-    from tatflow.sources.csv_feeds import delimited_bulk_load
-
     targets = {
         ALL_CLIENTS_KEY: ("all_clients", f"{database}.dim_clients", CLIENT_COLUMNS, CLIENT_LENGTH_LIMITS),
         TOP_CLIENTS_KEY: ("top_clients", f"{database}.dim_clients_top", TOP_CLIENT_COLUMNS, TOP_CLIENT_LENGTH_LIMITS),

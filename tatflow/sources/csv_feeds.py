@@ -83,6 +83,17 @@ def listed_key(path: Column, root: str) -> Column:
     return F.substring_index(path, marker, -1)
 
 
+def feed_listing(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """``feed_key`` and ``size_bytes`` of every ``.csv`` file under ``path``; contents are not read."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.csv")
+        .load(path)
+    )
+    return files.select(listed_key(F.col("path"), root).alias("feed_key"), F.col("length").alias("size_bytes"))
+
+
 def delimited_bulk_load(
     spark: SparkSession,
     path: str | list[str],

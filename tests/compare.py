@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["inquiry_feed", "client_master", "client_top_list", "arrival_events", "landed_objects"]
+TABLES = ["inquiry_feed", "client_master", "client_top_list", "arrival_events", "landed_objects", "client_master_versions", "client_top_versions"]
 
 
 def duck_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -38,6 +38,13 @@ CASES = {
     "summary_day_range": (jobs.summary_day_range, jobs.SUMMARY_DAY_RANGE_SQL),
     "client_day_summary": (jobs.client_day_summary, jobs.CLIENT_DAY_SUMMARY_SQL),
     "currency_split_summary": (jobs.currency_split_summary, jobs.CURRENCY_SPLIT_SUMMARY_SQL),
+    "case_lifecycle": (jobs.case_lifecycle, jobs.CASE_LIFECYCLE_SQL),
+    "open_case_backlog": (jobs.open_case_backlog, jobs.OPEN_CASE_BACKLOG_SQL),
+    "client_month_scorecard": (jobs.client_month_scorecard, jobs.CLIENT_MONTH_SCORECARD_SQL),
+    "client_snapshot_history": (jobs.client_snapshot_history, jobs.CLIENT_SNAPSHOT_HISTORY_SQL),
+    "client_dimension_history": (jobs.client_dimension_history, jobs.CLIENT_DIMENSION_HISTORY_SQL),
+    "landing_reconciliation": (jobs.landing_reconciliation, jobs.LANDING_RECONCILIATION_SQL),
+    "late_day_restatement": (jobs.late_day_restatement, jobs.LATE_DAY_RESTATEMENT_SQL),
 }
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 
 from tatflow.plans import warehouse as wh
+from tatflow.schemas import FEED_COLUMNS
 from tatflow.sources.csv_feeds import delimited_bulk_load
 from tests import golden
 
@@ -99,3 +101,50 @@ def test_dimension_file_routing_and_rejection(spark):
         wh.warehouse_dimension(spark, root, "small/clients_all.csv", db)
     assert spark.table(f"{db}.dim_clients").count() == 0
     assert wh.warehouse_dimension(spark, root, "small/notes.csv", db) == "unrouted"
+
+
+def test_landing_folder_to_facts_with_header_only_files(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    os.makedirs(f"{root}/large/s1")
+    header = ",".join(FEED_COLUMNS)
+    line = ",".join(v or "" for v in golden.slash(golden.GOLDEN_LINES[0]))
+    for name, body in (("a.csv", [header, line]), ("empty.csv", [header])):
+        with open(f"{root}/large/s1/{name}", "w") as fh:
+            fh.write("\n".join(body) + "\n")
+    db = _db(spark)
+    wh.reload_top_clients(spark, golden.top(spark), db)
+    status = {r.feed_key: r for r in wh.warehouse_facts_from_landing(spark, root, db).collect()}
+    assert {k: (r.lines, r.status) for k, r in status.items()} == {
+        "large/s1/a.csv": (1, "loaded"), "large/s1/empty.csv": (0, "loaded")
+    }
+    assert status["large/s1/empty.csv"].body == f"[File Size: {len(header) + 1}]"
+    assert [r.top_client_ind for r in spark.table(f"{db}.fact_detail").collect()] == ["Y"]
+
+
+def test_each_feed_is_flagged_by_the_list_of_its_time(spark):
+    feeds = golden.lines(spark, golden.GOLDEN_LINES[:1], key="large/1.csv", form=golden.slash)
+    for n in (2, 3):
+        feeds = feeds.unionByName(golden.lines(spark, golden.GOLDEN_LINES[:1], key=f"large/{n}.csv", form=golden.slash))
+    at = [dt.datetime(2025, 1, day) for day in range(1, 7)]
+    landed = spark.createDataFrame(
+        [("large/1.csv", 1, at[0]), ("large/2.csv", 1, at[2]), ("large/3.csv", 1, at[4]), ("large/empty.csv", 1, at[4])],
+        "object_key string, size_bytes long, last_modified timestamp",
+    )
+    # Made-up lists: a good one at the time of the second feed, then one with a flag that is too long.
+    lists = spark.createDataFrame(
+        [(at[2], at[2], "m1", "good"), (at[3], at[3], "m2", "bad")],
+        "event_time timestamp, received_at timestamp, message_id string, etag string",
+    )
+    versions = spark.createDataFrame([("good", "C1", "Y"), ("bad", "C1", "NO")], "etag string, client_id string, top_client_ind string")
+    db = _db(spark)
+    flags = [r.top_client_ind for r in wh.load_in_order(spark, feeds, landed, lists, versions, db).collect()]
+    assert sorted(flags, key=str) == [None, "Y", "Y"]
+    assert spark.table(f"{db}.load_status").count() == 4
+
+
+def test_append_mode_adds_to_the_summary_table(spark):
+    db = _db(spark)
+    lines = golden.lines(spark, form=golden.slash)
+    landed = spark.createDataFrame([], "object_key string, last_modified timestamp")
+    counts = [wh.append_load_summaries(spark, lines, golden.top(spark), landed, db).count() for _ in range(2)]
+    assert counts == [5, 10]
