@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tatflow.functions.joins import bounded_broadcast
+from tatflow.functions.ranking import global_row_number
 
 # Object keys of the two client reference feeds and the transaction prefix.
 TOP_CLIENTS_KEY = "small/clients_top.csv"
@@ -84,16 +85,24 @@ def dimension_changes(decoded: DataFrame, keep: list[str] | None = None) -> Data
 
     Within a key, records are ordered by event time, receipt time and message
     id; the first record and any record whose eTag or size differs from the
-    previous one require a reload.  The window holds only the arrivals of two
-    reference files, which grow by a few records a day.  Columns in ``keep`` are passed on,
-    and put records in order that are otherwise alike.
+    previous one require a reload.  Columns in ``keep`` are passed on,
+    and put records in order that are otherwise alike.  Records are numbered in one
+    global order and each is joined with the one before, so no task holds all
+    arrivals of a file.
     """
-    refs = decoded.where(F.col("object_key").isin(ALL_CLIENTS_KEY, TOP_CLIENTS_KEY))
-    w = Window.partitionBy("object_key").orderBy("event_time", "received_at", "message_id", *(keep or []))
-    prev_etag = F.lag("etag").over(w)
-    prev_size = F.lag("size_bytes").over(w)
-    first = F.row_number().over(w) == 1
-    changed = first | ~F.col("etag").eqNullSafe(prev_etag) | ~F.col("size_bytes").eqNullSafe(prev_size)
-    return refs.select(
-        "object_key", "message_id", "event_time", "etag", "size_bytes", changed.alias("changed"), *(keep or [])
+    refs = decoded.where(F.col("object_key").isin(ALL_CLIENTS_KEY, TOP_CLIENTS_KEY)).select(
+        "object_key", "message_id", "event_time", "etag", "size_bytes", "received_at", *(keep or [])
+    )
+    order = ["object_key", "event_time", "received_at", "message_id", *(keep or []), "etag", "size_bytes"]
+    numbered = global_row_number(refs, [F.col(c) for c in order], "n")
+    before = numbered.select(
+        (F.col("n") + 1).alias("n"),
+        F.col("object_key").alias("prev_key"),
+        F.struct("etag", "size_bytes").alias("prev_content"),
+    )
+    same = F.col("object_key").eqNullSafe(F.col("prev_key")) & F.struct("etag", "size_bytes").eqNullSafe(
+        F.col("prev_content")
+    )
+    return numbered.join(before, on=["n"], how="left").select(
+        "object_key", "message_id", "event_time", "etag", "size_bytes", (~same).alias("changed"), *(keep or [])
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 from tatflow.operators import arrivals
 from tatflow.sources.events import decode_arrival_events
@@ -80,3 +81,21 @@ def test_notices_and_change_detection(spark):
     assert changed == {"m1": True, "m2": False, "m3": True}
     queue = arrivals.work_queue(decoded).collect()
     assert [(r.object_key, r.notices) for r in queue] == [("large/s/f.csv", 1)]
+
+
+def test_changes_follow_the_record_before_within_each_file(spark):
+    rng, at = random.Random(4), dt.datetime(2025, 1, 2)
+    keys = [arrivals.ALL_CLIENTS_KEY, arrivals.TOP_CLIENTS_KEY]
+    rows = [
+        (f"m{i}", at, rng.choice(keys), rng.choice([None, at, at + dt.timedelta(minutes=i)]), rng.choice(["a", "b", None]), rng.choice([1, None]))
+        for i in range(400)
+    ]
+    decoded = spark.createDataFrame(
+        rows, "message_id string, received_at timestamp, object_key string, event_time timestamp, etag string, size_bytes long"
+    )
+    want, before = {}, {}
+    for message, _, key, _, *content in sorted(rows, key=lambda r: (r[3] is not None, r[3] or at, r[0])):
+        want[message] = before.get(key) != content
+        before[key] = content
+    assert {r.message_id: r.changed for r in arrivals.dimension_changes(decoded).collect()} == want
+    assert arrivals.dimension_changes(decoded.limit(0)).count() == 0
