@@ -381,21 +381,24 @@ def stage_positional_load(spark: SparkSession, loaded: DataFrame, database: str)
     ``loaded`` comes from ``sources.csv_feeds.delimited_bulk_load``.  The
     staging table is emptied and refilled with the lines of the other files.
     Returns one row per file with ``lines``, ``malformed_lines`` and ``staged``.
-    The parsed lines are persisted for the load, so files are parsed once and
-    every field of every line is checked.
+    Files are judged in one aggregation and read again to be staged, so nothing of a
+    large load has to be kept in memory.
     """
-    loaded = loaded.persist()
     files = (
         loaded.groupBy("feed_key")
-        .agg(F.count(F.lit(1)).alias("lines"), F.count_if("malformed").alias("malformed_lines"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if("malformed").alias("malformed_lines"),
+            # The flag can only be read along with a column of the file.
+            F.count("bus_dt").alias("dated_lines"),
+        )
         .withColumn("staged", F.col("malformed_lines") == 0)
     )
-    files = materialize(files)
+    files = materialize(files).drop("dated_lines")
     ok = files.where("staged").select("feed_key")
     loaded.join(ok, on=["feed_key"], how="left_semi").select("feed_key", *FEED_COLUMNS).write.insertInto(
         f"{database}.stg_investigations", overwrite=True
     )
-    loaded.unpersist()
     return files
 
 

@@ -105,10 +105,9 @@ def delimited_bulk_load(
 
     One header line per file is skipped.  Returns the columns, the file key
     (relative to ``root`` when given) and ``malformed``: true on a line that
-    does not split into exactly ``len(columns)`` fields.  Spark refuses a
-    query that reads only the malformed flag of a raw file (it could not
-    check field counts), so persist the result before asking only about
-    ``malformed``; that also parses each file once for several actions.
+    does not split into exactly ``len(columns)`` fields.  Every line is split whole,
+    whichever columns a query asks for.  Spark refuses a query that reads only
+    the malformed flag of a raw file, so ask for one of the columns as well.
     """
     schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in columns]
@@ -122,6 +121,7 @@ def delimited_bulk_load(
         .option("escape", "\u0000")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+        .option("columnPruning", False)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
         .csv(path)
