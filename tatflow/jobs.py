@@ -3,9 +3,10 @@
 Each job takes a ``SparkSession`` and the folder holding the landed tables
 (one Parquet dataset per table: ``inquiry_feed``, ``client_master``,
 ``client_top_list``, ``arrival_events``, ``landed_objects``) and returns a
-DataFrame.  Jobs that publish data write below a fresh folder under the
-cluster's shared ``spark.checkpoint.dir`` and return what they wrote, read
-back from storage.
+DataFrame.  Jobs that publish data return what they wrote, read back from
+storage.  Those that take an ``output_dir`` write there, and a later run
+replaces what an earlier one wrote; without it, and for all other jobs, each run
+writes below a fresh folder under the cluster's shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -202,37 +203,37 @@ def client_constraint_violations(spark: SparkSession, source_dir: str) -> DataFr
 # Lake publishing -------------------------------------------------------------------
 
 
-def lake_client_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+def lake_client_dimensions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish both client snapshots; returns the all-clients snapshot."""
     paths = lake_plans.lake_dimensions(
         tables.client_feed(spark, source_dir),
         tables.top_client_feed(spark, source_dir),
-        new_run_dir(spark, "lake_client_dimensions"),
+        output_dir or new_run_dir(spark, "lake_client_dimensions"),
     )
     return read_back(spark, paths["dim_clients"], CLIENT_TEXT_SCHEMA)
 
 
-def lake_fact_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+def lake_fact_detail(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the lake detail partitioned by day; returns it as stored."""
-    path = f"{new_run_dir(spark, 'lake_fact_detail')}/fact_detail"
+    path = f"{output_dir or new_run_dir(spark, 'lake_fact_detail')}/fact_detail"
     lines = tables.feed_lines(spark, source_dir)
     lake_plans.write_lake_detail(lines, tables.top_client_feed(spark, source_dir), path)
     return lake_plans.read_lake_detail(spark, path)
 
 
-def fact_readback(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_readback(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Written lake detail read back with its declared schema."""
-    return lake_fact_detail(spark, source_dir)
+    return lake_fact_detail(spark, source_dir, output_dir)
 
 
-def lake_touched_day_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
+def lake_touched_day_overwrite(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write earlier files' detail, then rewrite only the days of the latest files."""
     lines = tables.feed_lines(spark, source_dir)
     key_date = F.regexp_extract("feed_key", r"([0-9]{8})", 1)
     lines = lines.withColumn("key_date", F.when(key_date != "", key_date))
     latest = lines.agg(F.max("key_date")).first()[0]
     top = tables.top_client_feed(spark, source_dir)
-    path = f"{new_run_dir(spark, 'lake_touched_day_overwrite')}/fact_detail"
+    path = f"{output_dir or new_run_dir(spark, 'lake_touched_day_overwrite')}/fact_detail"
     batch_a = lake_detail(lines.where(F.col("key_date") < latest).drop("key_date"), top)
     batch_b = lake_detail(lines.where(F.col("key_date") == latest).drop("key_date"), top)
     partitioned_overwrite(batch_a, path, scope="all")
@@ -240,22 +241,23 @@ def lake_touched_day_overwrite(spark: SparkSession, source_dir: str) -> DataFram
     return lake_plans.read_lake_detail(spark, path)
 
 
-def _registered_facts(spark: SparkSession, source_dir: str, job: str) -> dict[str, str]:
-    run = new_run_dir(spark, job)
+def _registered_facts(spark: SparkSession, source_dir: str, job: str, output_dir: str | None) -> dict[str, str]:
+    run = output_dir or new_run_dir(spark, job)
     lines = tables.feed_lines(spark, source_dir)
     lake_plans.lake_facts(spark, lines, tables.top_client_feed(spark, source_dir), run)
-    return lake_plans.register_lake_tables(spark, run, f"{job}_{run.rsplit('/', 1)[-1][:12]}")
+    # Facts in a chosen folder keep their table names from run to run.
+    return lake_plans.register_lake_tables(spark, run, job if output_dir else f"{job}_{run.rsplit('/', 1)[-1][:12]}")
 
 
-def lake_table_registration(spark: SparkSession, source_dir: str) -> DataFrame:
+def lake_table_registration(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Register the lake facts as SQL tables; rows per visible detail partition."""
-    names = _registered_facts(spark, source_dir, "lake_table_registration")
+    names = _registered_facts(spark, source_dir, "lake_table_registration", output_dir)
     return lake_plans.partition_rows(spark, names[lake_plans.DETAIL])
 
 
-def summary_day_range(spark: SparkSession, source_dir: str) -> DataFrame:
+def summary_day_range(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summary rows of the business days around the year end, by partition."""
-    names = _registered_facts(spark, source_dir, "summary_day_range")
+    names = _registered_facts(spark, source_dir, "summary_day_range", output_dir)
     return lake_plans.day_range(spark, names[lake_plans.SUMMARY], YEAR_END_FIRST_DAY, YEAR_END_LAST_DAY)
 
 
@@ -341,9 +343,9 @@ def client_snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def client_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def client_dimension_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write when each client name and each top-client flag was valid; returns the names."""
-    run = new_run_dir(spark, "client_dimension_history")
+    run = output_dir or new_run_dir(spark, "client_dimension_history")
     decoded = _decoded(spark, source_dir)
     for name, key, table, value in (
         ("top_clients", arrivals.TOP_CLIENTS_KEY, "client_top_versions", "top_client_ind"),

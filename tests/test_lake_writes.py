@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tatflow import jobs
 from tatflow.plans import lake
 from tatflow.sinks.files import partitioned_overwrite
 from tatflow.operators.lake import lake_detail
@@ -103,3 +104,11 @@ def test_directory_scan_keeps_keys_and_reads_header_only_files_as_empty(spark):
     assert len(rows) == 2
     assert {r.feed_key for r in rows} == {"large/s1/investigations_20200601_1 (resend).csv"}
     assert rows[0].case_own_nm == 'Owner, "A"' and rows[0].last_ropned_dt is None
+
+
+def test_jobs_replace_what_they_published_before(spark, data_root):
+    out, source = tempfile.mkdtemp(prefix="published-"), f"{data_root}/sf0.001"
+    counts = [jobs.lake_fact_detail(spark, source, out).count() for _ in range(2)]
+    assert counts[0] == counts[1] and os.listdir(out) == ["fact_detail"]
+    days = [jobs.lake_table_registration(spark, source, out).count() for _ in range(2)]
+    assert days[0] == days[1] and sorted(os.listdir(out)) == ["fact_detail", "fact_summ"]
