@@ -11,6 +11,8 @@ from tatflow.llm.text import known_id, stored, text_hash
 WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL_SHARE = 1.5
 MOST_COPIES = 2
+# Documents with more than this share of their source's target are drawn first.
+LARGE_SHARE = 0.02
 SEED = 42
 
 
@@ -67,8 +69,10 @@ def sample_copies(
     source is expected ``target / source_size`` times.  Documents of a source stand in
     order of size; one random offset is added to the running sum of expected copies,
     and a document is taken once for each whole number that the sum crosses at it.
-    As neighbours are of like size, what a source gives is off its target by about the size
-    of its largest document at most.  The offset depends on ``seed`` and the source's name, so
+    Documents that make up over ``LARGE_SHARE`` of a target are drawn first, and what
+    they leave of it sets how many copies are expected of each other document.  As
+    neighbours are of like size, a source is then off its target by about the size of the
+    largest of those others, if they can make up for the large ones.  The offset depends on ``seed`` and the source's name, so
     reruns agree.  Sources without words give nothing.  Null texts count as empty and null
     sources as a source of their own; repeated rows are documents of their own.
     """
@@ -93,11 +97,25 @@ def sample_copies(
             offset.alias("offset"),
         )
     )
-    place = F.col("place") - F.col("first")
-    crossed = F.floor((place + 1) * F.col("rate") + F.col("offset")) - F.floor(place * F.col("rate") + F.col("offset"))
-    return placed.join(plan, F.col("source").eqNullSafe(F.col("s"))).select(
+    ranked = placed.join(plan, F.col("source").eqNullSafe(F.col("s"))).select(
+        "doc_id", "row", "source", "size", "source_size", "target", "rate", "offset",
+        (F.col("place") - F.col("first")).alias("place"),
+        (F.col("size") > F.col("target") * LARGE_SHARE).alias("large"),
+    )
+
+    def copies(rate: Column) -> Column:
+        crossed = F.floor((F.col("place") + 1) * rate + F.col("offset")) - F.floor(F.col("place") * rate + F.col("offset"))
+        return F.least(crossed, F.lit(most_copies)).cast("int")
+
+    # What the large documents leave; the others come before them in order of size.
+    left = ranked.groupBy(F.col("source").alias("s")).agg(
+        (F.first("target") - F.sum(F.when(F.col("large"), copies(F.col("rate")) * F.col("size")).otherwise(0))).alias("due"),
+        F.sum(F.when(F.col("large"), 0).otherwise(F.col("size"))).alias("others"),
+    )
+    rest = F.when(F.col("others") > 0, F.greatest(F.lit(0.0), F.least(F.lit(float(most_copies)), F.col("due") / F.col("others"))))
+    return ranked.join(left, F.col("source").eqNullSafe(F.col("s"))).select(
         "doc_id", "row", "source", "size", "source_size", "target",
-        F.least(crossed, F.lit(most_copies)).cast("int").alias("copies"),
+        copies(F.when(F.col("large"), F.col("rate")).otherwise(F.coalesce(rest, F.lit(0.0)))).alias("copies"),
     )
 
 

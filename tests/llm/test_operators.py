@@ -114,6 +114,17 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.sample_copies(docs.limit(0)).count() == 0
 
 
+def test_small_documents_make_up_for_a_large_one(spark):
+    rng = random.Random(6)
+    sizes = [(f"{s}", size) for s in "abcdef" for size in [600, *(rng.randint(1, 20) for _ in range(200))]]
+    rows = [(i, "w " * size, s) for i, (s, size) in enumerate(sizes)]
+    got = mixing.sample_copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    taken = Counter()
+    for r in got:
+        taken[r.source, r.target] += r.copies * r.size
+    assert len(taken) == 6 and all(abs(n - target) <= 20 for (_, target), n in taken.items())
+
+
 def test_sketches_estimate_containment():
     rng = random.Random(7)
     words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(8000)]
