@@ -2,8 +2,8 @@
 
 Every word belongs to one class.  The probability of a word is that of its class after
 the class before, times that of the word within its class.  Classes of the most frequent
-words come from exchange clustering; every other word then moves to the class that
-suits its neighbours best.
+words come from exchange clustering and every other word joins the class that suits its
+frequent neighbours best.
 
 Texts are cut into blocks that fit a task.  A block lists its distinct words once, dealt into
 buckets by hash, and keeps texts as numbers of words in that list.  Counts and classes of words
@@ -29,8 +29,10 @@ CLASSES = 32
 # at most as many frequent words.
 FREQUENT_SHARE = 5000
 SWEEPS = 10
+WAITING = 3
 BLOCK_TOKENS = 1_000_000
 BUCKET_BYTES = 8_000_000
+WORDS_AT_ONCE = 1 << 16
 SMOOTHING = 0.5
 
 # Ends every text; no word between white space is empty.
@@ -38,7 +40,7 @@ END = b""
 UNKNOWN = 255
 
 BLOCKS = "block long, ids array<long>, training binary, sizes binary, tokens binary, words array<binary>, trained long, frequent array<struct<word:binary,n:long>>"
-SHARES = "bucket int, block long, words binary, counts binary, contexts binary"
+SHARES = "bucket int, block long, words binary, classes binary, counts binary, kinds binary, contexts binary, seen binary"
 ANSWERS = "block long, bucket int, counts binary, classes binary, sums array<long>"
 SCORED = "doc_id long, training boolean, n_tokens long, n_known long, base_score double, emission double, classes binary"
 
@@ -163,11 +165,12 @@ def exchange_clusters(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
             base = _nlogn(pairs)
             rows, columns = _nlogn(pairs + after) - base, _nlogn(pairs + before[:, None]) - base
             corner = np.diag(pairs)
+            first, second = pairs.sum(1), pairs.sum(0)
             gain = (
                 rows.sum(1) - np.diag(rows) + columns.sum(0) - np.diag(columns)
                 + _nlogn(corner + after + before + self_pair) - _nlogn(corner)
-                - _nlogn(pairs.sum(1) + after.sum() + self_pair) + _nlogn(pairs.sum(1))
-                - _nlogn(pairs.sum(0) + before.sum() + self_pair) + _nlogn(pairs.sum(0))
+                - _nlogn(first + after.sum() + self_pair) + _nlogn(first)
+                - _nlogn(second + before.sum() + self_pair) + _nlogn(second)
             )
             new = old if gain[old] >= gain.max() - 1e-9 else int(gain.argmax())
             pairs[new] += after
@@ -182,83 +185,140 @@ def exchange_clusters(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
 
 def nearest_known(classes: np.ndarray, first: int) -> np.ndarray:
     """For each position the last known class before it, or ``first`` if there is none."""
+    if not len(classes):
+        return classes
     at = np.where(classes != UNKNOWN, np.arange(len(classes)), -1)
     last = np.concatenate([[-1], np.maximum.accumulate(at)[:-1]])
     return np.where(last < 0, first, classes[last])
 
 
-def word_shares(blocks: DataFrame, known: dict[bytes, int]) -> DataFrame:
+def with_answers(blocks: DataFrame, answers: DataFrame, *fields: str) -> DataFrame:
+    """Add ``answers`` to each block: these fields for its words, by bucket."""
+    own = (
+        answers.where("block is not null")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", *fields))).alias("answers"))
+    )
+    return blocks.join(own, "block")
+
+
+def word_shares(blocks: DataFrame, classes: int, known: dict[bytes, int] | None = None) -> DataFrame:
     """Rows of ``SHARES``: what each block tells about its words of each bucket.
 
-    ``counts`` is how often each is in training texts; ``contexts`` lists, word by word, the
-    classes of the nearest frequent words before and after each of these places.
+    Words have the classes in ``known``, or those in the column ``answers`` if it is None.
+    ``counts`` is how often each word is in training texts.  Its contexts are the classes of the
+    nearest words with a class before it and, numbered from ``classes`` on, after it: ``kinds``
+    is how many different ones a word has, ``contexts`` lists them word by word and ``seen`` how
+    often each occurs.  Words in ``known`` keep their class and come without contexts.
     """
     columns = [c.split()[0] for c in SHARES.split(", ")]
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                words = np.fromiter((known.get(w, UNKNOWN) for w in split_words(row.words)), np.uint8)
+                if known is None:
+                    own = np.concatenate([np.frombuffer(a["classes"], np.uint8) for a in row.answers])
+                else:
+                    own = np.fromiter((known.get(w, UNKNOWN) for w in split_words(row.words)), np.uint8)
                 tokens, training = training_tokens(row)
-                classes, end = words[tokens], known.get(END, 0)
-                before = nearest_known(classes, end)
-                after = nearest_known(classes[::-1], end)[::-1]
-                used = tokens[training]
-                pairs = np.stack([before[training], after[training]], axis=1).astype(np.uint8)[np.argsort(used, kind="stable")]
-                counts = np.bincount(used, minlength=len(words))
+                used = tokens[training].astype(np.int64)
+                counts = np.bincount(used, minlength=len(own))
+                around = own[used]
+                # Every text ends with END, which so also comes before the first one.
+                end = around[-1] if len(around) and around[-1] != UNKNOWN else 0
+                before = nearest_known(around, end)
+                after = nearest_known(around[::-1], end)[::-1]
+                if known is not None:
+                    others = around == UNKNOWN
+                    used, before, after = used[others], before[others], after[others]
+                places = np.concatenate([used * 2 * classes + before, used * 2 * classes + classes + after])
+                places, seen = np.unique(places, return_counts=True)
+                kinds = np.bincount(places // (2 * classes), minlength=len(own))
+                contexts = places % (2 * classes)
                 at, out = 0, []
-                ends = np.concatenate([[0], np.cumsum(counts)])
+                ends = np.concatenate([[0], np.cumsum(kinds)])
                 for bucket, share in enumerate(row.words):
                     if share is not None:
-                        size = share.count(b" ") + 1
-                        contexts = pairs[ends[at] : ends[at + size]].tobytes()
-                        out.append((bucket, row.block, share, _bytes(counts[at : at + size], "<i4"), contexts))
-                        at += size
+                        to = at + share.count(b" ") + 1
+                        a, b = ends[at], ends[to]
+                        arrays = own[at:to], counts[at:to], kinds[at:to], contexts[a:b], seen[a:b]
+                        out.append((bucket, row.block, share, *map(_bytes, arrays, ("u1", "<i4", "<u2", "<u2", "<i4"))))
+                        at = to
                 yield pd.DataFrame(out, columns=columns)
 
-    return blocks.select("block", "training", "sizes", "tokens", "words").mapInPandas(deal, SHARES)
+    wanted = ["block", "training", "sizes", "tokens", "words"] + ["answers"] * (known is None)
+    return blocks.select(*wanted).mapInPandas(deal, SHARES)
 
 
-def judge_words(shares: DataFrame, known: dict[bytes, int], transitions: np.ndarray) -> DataFrame:
+def judge_words(shares: DataFrame, model: np.ndarray, sweep: int = 0) -> DataFrame:
     """Rows of ``ANSWERS``: total count and class of every word, for each block that has it.
 
-    One more row per bucket, without a block, holds the tokens and then the words of each class.
+    ``model`` is how often words of each class (columns) have each context (rows).  A word moves
+    to the class that makes its contexts likeliest; without contexts it keeps its own.  From the
+    first ``sweep`` on, one in ``WAITING`` words, each time others, waits for the next sweep, as
+    neighbours that always move at once can swap places for ever.  One more row per bucket,
+    without a block, holds the tokens and then the words of each class, the tokens of words that
+    moved or wait to, and the part of the next model that comes from this bucket.
     """
-    classes = len(transitions)
-    smooth = transitions + SMOOTHING
+    classes = model.shape[1]
+    smooth = model.reshape(2, classes, classes) + SMOOTHING
     # How much likelier a class is next to another one than its size alone makes it.
-    ties = np.log(smooth * smooth.sum() / smooth.sum(1, keepdims=True) / smooth.sum(0))
+    ties = np.log(smooth * smooth.sum((1, 2), keepdims=True) / smooth.sum(2, keepdims=True) / smooth.sum(1, keepdims=True))
+    ties = ties.reshape(2 * classes, classes)
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
         index = Numbering()
         local = [np.fromiter(map(index.__getitem__, w.split(b" ")), np.int64) for w in rows["words"]]
-        counts = [np.frombuffer(c, "<i4") for c in rows["counts"]]
         size = len(index)
-        total, score = np.zeros(size, np.int64), np.zeros((size, classes), np.float32)
-        for words, n, contexts in zip(local, counts, rows["contexts"]):
-            total[words] += n
-            pairs = np.frombuffer(contexts, np.uint8).reshape(-1, 2)
-            places = np.repeat(np.arange(len(words)), n)
-            for side, tie in ((0, ties), (1, ties.T)):
-                seen = np.bincount(places * classes + pairs[:, side], minlength=len(words) * classes)
-                score[words] += seen.reshape(-1, classes) @ tie.astype(np.float32)
-        best = score.argmax(1).astype(np.uint8)
-        for word, own in known.items():
-            if word in index:
-                best[index[word]] = own
+        total, old = np.zeros(size, np.int64), np.full(size, UNKNOWN, np.uint8)
+        for words, n, own in zip(local, rows["counts"], rows["classes"]):
+            total[words] += np.frombuffer(n, "<i4")
+            old[words] = np.frombuffer(own, np.uint8)
+        holders = np.concatenate([np.repeat(w, np.frombuffer(k, "<u2")) for w, k in zip(local, rows["kinds"])])
+        order = np.argsort(holders, kind="stable")
+        holders = holders[order]
+        contexts = np.frombuffer(b"".join(rows["contexts"]), "<u2")[order]
+        seen = np.frombuffer(b"".join(rows["seen"]), "<i4")[order]
+        names, unsettled = list(index), 0
+        best, counted = old.copy(), np.zeros((classes, 2 * classes))
+        for start in range(0, size, WORDS_AT_ONCE):
+            n = min(WORDS_AT_ONCE, size - start)
+            a, b = np.searchsorted(holders, [start, start + n])
+            places = (holders[a:b] - start) * 2 * classes + contexts[a:b]
+            table = np.bincount(places, seen[a:b], n * 2 * classes).reshape(n, -1)
+            judged = np.flatnonzero(table.any(1))
+            new, own = (table[judged] @ ties).argmax(1), old[start + judged]
+            moving = np.flatnonzero(new != own)
+            unsettled += int(total[start + judged[moving]].sum())
+            if sweep:
+                waiting = [i for i in moving if xxh64_intdigest(names[start + judged[i]], sweep) % WAITING == 0]
+                new[waiting] = own[waiting]
+            best[start + judged] = new
+            for c in np.unique(new):
+                counted[c] += table[judged[new == c]].sum(0)
         best[total == 0] = UNKNOWN
         used = total > 0
         tokens = np.bincount(best[used], total[used], minlength=classes)
         words = np.bincount(best[used], minlength=classes)
+        sums = np.concatenate([tokens, words, [unsettled], counted.T.ravel()])
         bucket = int(rows["bucket"].iloc[0])
         out = [(b, bucket, _bytes(total[w], "<i8"), best[w].tobytes(), None) for b, w in zip(rows["block"], local)]
-        out.append((None, bucket, None, None, np.concatenate([tokens, words]).astype(np.int64).tolist()))
+        out.append((None, bucket, None, None, sums.astype(np.int64).tolist()))
         answers = pd.DataFrame(out, columns=[c.split()[0] for c in ANSWERS.split(", ")])
         return answers.astype({"block": "Int64"})
 
     return shares.groupBy("bucket").applyInPandas(judge, ANSWERS)
 
 
+def summed(answers: DataFrame, classes: int) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
+    """Tokens and words of each class, tokens of words that moved or wait to, and the next model."""
+    sums = np.zeros(2 * classes + 1 + 2 * classes * classes)
+    for row in answers.where("block is null").select(F.posexplode("sums").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).collect():
+        sums[row["at"]] = row["n"]
+    tokens, words, moved, model = np.split(sums, [classes, 2 * classes, 2 * classes + 1])
+    return tokens, words, int(moved[0]), model.reshape(2 * classes, classes)
+
+
 def emit_words(blocks: DataFrame, answers: DataFrame, tokens: np.ndarray, words: np.ndarray) -> DataFrame:
     """Rows of ``SCORED``: what each text's words give by themselves, and its sequence of classes."""
     total, distinct = int(tokens.sum()), int(words.sum())
@@ -290,15 +350,11 @@ def emit_words(blocks: DataFrame, answers: DataFrame, tokens: np.ndarray, words:
                 )
                 yield frame[columns]
 
-    own = (
-        answers.where("block is not null")
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("bucket", "counts", "classes"))).alias("answers"))
-    )
-    return blocks.select("block", "ids", "training", "sizes", "tokens").join(own, "block").drop("block").mapInPandas(emit, SCORED)
+    joined = with_answers(blocks.select("block", "ids", "training", "sizes", "tokens"), answers, "counts", "classes")
+    return joined.drop("block").mapInPandas(emit, SCORED)
 
 
-def class_bigrams(sequences: DataFrame, classes: int, end: int) -> np.ndarray:
+def class_bigrams(sequences: DataFrame, classes: int) -> np.ndarray:
     """How often each class follows each other one in the class sequences of training texts."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -306,7 +362,8 @@ def class_bigrams(sequences: DataFrame, classes: int, end: int) -> np.ndarray:
         for batch in batches:
             if len(batch):
                 now = np.frombuffer(b"".join(batch["classes"]), np.uint8).astype(np.int64)
-                total += np.bincount(np.concatenate([[end], now[:-1]]) * classes + now, minlength=len(total))
+                # The last token is END, which also comes before the first text.
+                total += np.bincount(np.roll(now, 1) * classes + now, minlength=len(total))
         yield pd.DataFrame({"pair": np.flatnonzero(total), "n": total[total > 0]})
 
     pairs = sequences.where("training").select("classes").mapInPandas(count, "pair long, n long")
@@ -348,16 +405,14 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     own = exchange_clusters(bigrams, classes)
     known = dict(zip(frequent, own.tolist()))
     member = np.eye(classes)[own]
-    answers = stored(judge_words(word_shares(blocks, known), known, member.T @ bigrams @ member), "class_lm")
-
-    sums = np.zeros(2 * classes)
-    for row in answers.where("block is null").select(F.posexplode("sums").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).collect():
-        sums[row["at"]] = row["n"]
-    tokens, words = sums[:classes], sums[classes:]
+    follows = member.T @ bigrams @ member
+    model = np.concatenate([follows, follows.T])
+    answers = stored(judge_words(word_shares(blocks, classes, known), model), "class_lm")
+    tokens, words, _, others = summed(answers, classes)
+    model += others
     sequences = stored(emit_words(blocks, answers, tokens, words), "class_lm")
 
-    end = known.get(END, 0)
-    follows = class_bigrams(sequences, classes, end) + SMOOTHING
+    follows = class_bigrams(sequences, classes) + SMOOTHING
     follows /= follows.sum(1, keepdims=True)
     new_word = follows @ (SMOOTHING / (tokens + SMOOTHING * (words + 1)))
     # The last column is for words that the model does not know.
@@ -368,7 +423,8 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
             out = []
             for one in sequence:
                 now = np.frombuffer(one, np.uint8)
-                before = nearest_known(now, end)
+                # A text follows END, which is its own last token too.
+                before = nearest_known(now, now[-1] if now[-1] != UNKNOWN else 0)
                 out.append(steps[before, np.minimum(now, classes)].sum())
             yield pd.Series(out, dtype="float64")
 

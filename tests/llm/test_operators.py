@@ -150,6 +150,14 @@ def test_language_model_is_a_distribution_and_beats_word_counts(spark):
     assert sum(10**r.score for r in short) <= 1
 
 
+def test_contexts_of_a_common_word_are_summed_before_they_travel(spark):
+    docs = spark.createDataFrame([(1, "hot cold " * 5000)], "doc_id long, text string").selectExpr("*", "true AS training")
+    blocks = class_lm.cut_into_blocks(docs, 1)
+    for known, kinds in (({class_lm.END: 0}, 4), ({class_lm.END: 0, b"hot": 1}, 3)):
+        (share,) = class_lm.word_shares(blocks, 4, known).collect()
+        assert len(share.contexts) == 2 * kinds and sum(np.frombuffer(share.seen, "<i4")) == 10000 * (3 - len(known))
+
+
 def test_toxic_texts_are_told_from_held_out_ones(spark):
     # Made-up texts: "grumbo" and words on "zlik" stand for insults.
     rng = random.Random(13)
