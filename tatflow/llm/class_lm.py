@@ -3,7 +3,8 @@
 Every word belongs to one class.  The probability of a word is that of its class after
 the class before, times that of the word within its class.  Classes of the most frequent
 words come from exchange clustering and every other word joins the class that suits its
-frequent neighbours best.
+frequent neighbours best.  From there all words, frequent or not, move to the class that suits the
+classes of all their neighbours best, sweep after sweep until few move.
 
 Texts are cut into blocks that fit a task.  A block lists its distinct words once, dealt into
 buckets by hash, and keeps texts as numbers of words in that list.  Counts and classes of words
@@ -29,6 +30,10 @@ CLASSES = 32
 # at most as many frequent words.
 FREQUENT_SHARE = 5000
 SWEEPS = 10
+# Sweeps over all words end when those that move make up less than this share of the training tokens.
+FEW_MOVES = 0.01
+# Only keeps a corpus whose words never settle from going on for ever.
+MOST_SWEEPS = 50
 WAITING = 3
 BLOCK_TOKENS = 1_000_000
 BUCKET_BYTES = 8_000_000
@@ -165,7 +170,8 @@ def exchange_clusters(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
             base = _nlogn(pairs)
             rows, columns = _nlogn(pairs + after) - base, _nlogn(pairs + before[:, None]) - base
             corner = np.diag(pairs)
-            first, second = pairs.sum(1), pairs.sum(0)
+            # Tokens of each class, with those next to this word, wherever it goes.
+            first, second = pairs.sum(1) + before, pairs.sum(0) + after
             gain = (
                 rows.sum(1) - np.diag(rows) + columns.sum(0) - np.diag(columns)
                 + _nlogn(corner + after + before + self_pair) - _nlogn(corner)
@@ -410,6 +416,15 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     answers = stored(judge_words(word_shares(blocks, classes, known), model), "class_lm")
     tokens, words, _, others = summed(answers, classes)
     model += others
+    for sweep in range(1, MOST_SWEEPS + 1):
+        shares = word_shares(with_answers(blocks, answers, "classes"), classes)
+        answers = stored(judge_words(shares, model, sweep), "class_lm")
+        tokens, words, unsettled, model = summed(answers, classes)
+        # Spark deletes the shuffle files of a sweep only once its driver collects the garbage.
+        del shares
+        docs.sparkSession.sparkContext._jvm.System.gc()
+        if unsettled <= FEW_MOVES * trained:
+            break
     sequences = stored(emit_words(blocks, answers, tokens, words), "class_lm")
 
     follows = class_bigrams(sequences, classes) + SMOOTHING

@@ -150,6 +150,17 @@ def test_language_model_is_a_distribution_and_beats_word_counts(spark):
     assert sum(10**r.score for r in short) <= 1
 
 
+def test_rare_words_are_classed_by_their_rare_neighbours(spark, monkeypatch):
+    # Words of two kinds take turns.  The few frequent ones are often too far away to tell whose turn it is.
+    monkeypatch.setattr(class_lm, "FREQUENT_SHARE", 14)
+    rng = random.Random(17)
+    rows = [(i, " ".join("ab"[k % 2] if rng.random() < 0.2 else f"{'pq'[k % 2]}{rng.randrange(200)}" for k in range(12))) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = class_lm.score_texts(docs, docs.doc_id % 5 != 1, classes=4).where("not training").collect()
+    # Knowing whose turn it is halves the choice of words.
+    assert sum(r.score - r.base_score for r in got) / sum(r.n_tokens for r in got) > 0.25
+
+
 def test_contexts_of_a_common_word_are_summed_before_they_travel(spark):
     docs = spark.createDataFrame([(1, "hot cold " * 5000)], "doc_id long, text string").selectExpr("*", "true AS training")
     blocks = class_lm.cut_into_blocks(docs, 1)
