@@ -28,7 +28,7 @@ REPORTS = "said says say called calls told wrote quoted claimed sagte nannte dit
 
 # What a clause can come to, and how much likelier it is in a toxic text than in
 # another as long as the labelled texts say nothing about it.
-ODDS = {"attack": 20.0, "insult": 10.0, "threat": 10.0, "denied": 1.0, "reported": 1.0}
+ODDS = {"attack": 20.0, "insult": 10.0, "threat": 3.0, "denied": 1.0, "reported": 1.0}
 
 # The least share of other texts in which a clause of any kind is expected.
 FLOOR = 0.001
@@ -79,10 +79,11 @@ class Grammar:
         for clause in CLAUSE_END.split(low):
             if self.trigger.search(clause):
                 tags = "".join(map(self.tag, WORD.findall(clause)))
-                if THREAT.search(tags):
-                    found.add("threat")
                 for pattern, output in TRANSDUCERS:
                     tags = pattern.sub(output, tags)
+                # Denied and reported threats have other tags by now.
+                if THREAT.search(tags):
+                    found.add("threat")
                 found.update(KINDS[t] for t in set(tags) & KINDS.keys())
         return found
 
@@ -189,6 +190,9 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         bad, fine = seen.get((1, kind), 0) / toxic, seen.get((0, kind), 0) / max(1, others)
         grammar.weights[kind] = math.log((bad + FLOOR * odds) / (fine + FLOOR))
     grammar.prior = math.log((toxic + 1) / (others + 1))
+    if not seen.keys() & {(0, "threat"), (1, "threat")}:
+        # Where labels show no threats, one alone does not make a text toxic, however common toxic texts are.
+        grammar.weights["threat"] = min(grammar.weights["threat"], max(0.0, -grammar.prior / 2))
     return grammar
 
 

@@ -186,3 +186,13 @@ def test_toxic_texts_are_told_from_held_out_ones(spark):
     got = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, grammar).collect()}
     assert all((got[i] >= 0.5) == bool(t) for i, t in labels[400:]) and got[600] < 0.5
     assert toxicity.learn(docs, table.limit(0)).insults == []
+    # None of the labelled texts has a threat.
+    assert all(g.score("They beat the other team.") < 0.5 for g in (grammar, toxicity.Grammar([])))
+
+
+def test_denied_and_reported_threats_are_no_threats():
+    # Made-up sentences.
+    grammar = toxicity.Grammar([])
+    assert grammar.kinds("They did not shoot anyone.") == {"denied"}
+    assert grammar.kinds("The witness said they shoot at night.") == {"reported"}
+    assert grammar.kinds("I will hurt you.") == {"threat"}
