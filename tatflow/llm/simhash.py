@@ -8,7 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -149,6 +149,14 @@ def close_links(distinct: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLO
     return tiled.repartition("key").sortWithinPartitions("key").mapInPandas(link, "a long, b long").distinct()
 
 
+def with_roots(distinct: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOCKS, pivots: int = PIVOTS) -> DataFrame:
+    """``fingerprint, first_id`` of distinct fingerprints, with the ``root`` that names the group of each."""
+    groups = connected_components(close_links(distinct.select("fingerprint"), max_bits, blocks, pivots))
+    return distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -168,31 +176,29 @@ def near_duplicates(
     """
     marked = stored(fingerprints(docs, doc_id, text, shingle), "fingerprints")
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(close_links(distinct.select("fingerprint"), max_bits, blocks, pivots))
-    placed = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
+    placed = with_roots(distinct, max_bits, blocks, pivots)
     names = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = placed.join(names, "root").select(F.col("fingerprint").alias("f"), "component_id")
     return marked.join(named, F.col("fingerprint") == F.col("f")).select("doc_id", "fingerprint", "component_id")
 
 
-def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """Rows of ``docs`` whose id names their group of near duplicates, with all columns.
+def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, **options) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, with all columns.
 
-    Of several rows with that same id, one stays.  Takes the options of ``near_duplicates``.
+    The row with the smallest id stays, one without an id only if no other has one; between
+    equal ids the text decides.  Different texts stay even if they share an id or have none.
+    Takes the options of ``near_duplicates``.
     """
-    keep = (
-        near_duplicates(docs, doc_id, text, **options)
-        .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .select(known_id(F.col("component_id")).alias("__id"))
-        .distinct()
-    )
-    repeats = Window.partitionBy("__id").orderBy("__row")
-    return (
-        docs.withColumns({"__id": known_id(F.col(doc_id)), "__row": text_hash(F.col(text))})
-        .join(keep, "__id")
-        .withColumn("__copy", F.row_number().over(repeats))
-        .where("__copy = 1")
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
+    keys = {"__id": known_id(F.col(doc_id)), "__row": text_hash(F.col(text))}
+    made = per_text(lambda: lambda t: (fingerprint(t, shingle),), "f long")
+    marked = stored(
+        docs.select(
+            F.struct(F.col(doc_id).isNull().alias("unnamed"), *[c.alias(k) for k, c in keys.items()]).alias("id"),
+            made(F.col(text))["f"].alias("fingerprint"),
+        ),
+        "fingerprints",
     )
+    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
+    keep = with_roots(distinct, **options).groupBy("root").agg(F.min("first_id").alias("id")).select("id.__id", "id.__row")
+    # Only copies with the same id and text are left to choose from.
+    return docs.withColumns(keys).join(keep, list(keys)).dropDuplicates(list(keys)).select(*[F.col(f"`{c}`") for c in docs.columns])

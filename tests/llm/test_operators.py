@@ -99,6 +99,15 @@ def test_one_of_each_near_duplicate_group_stays(docs):
     assert sorted(r.doc_id for r in kept.collect()) == [20, 22] and kept.columns == docs.columns
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    rows = [(None, "red apples fall"), (None, "nine ships sail"), (None, "nine ships sail"), (5, "cold rain today"), (5, "old maps burn")]
+    rows += [(7, "old maps burn"), (None, "old maps burn")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [
+        (0, "nine ships sail"), (0, "red apples fall"), (5, "cold rain today"), (5, "old maps burn")
+    ]
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(5)
     rows = [(i, "w " * rng.randint(1, 40), rng.choice("aaab") if i % 50 else None) for i in range(2000)]
