@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of tables: each takes (spark, source_dir) and returns a table.
 
-``documents`` holds ``doc_id, text, lang, source, n_chars`` and ``labels`` holds
-``doc_id, quality, toxic``.
+``documents`` holds ``doc_id, text, lang, source, n_chars``, ``labels`` holds
+``doc_id, quality, toxic``, and ``embeddings`` holds ``vec_id, embedding, label``.
 """
 
 from __future__ import annotations
@@ -9,12 +9,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tatflow.llm import bpe, class_lm, exact_dedup, line_dedup, mixing, secret_ledger, simhash, token_counts, toxicity
+from tatflow.llm import (
+    bpe,
+    class_lm,
+    exact_dedup,
+    line_dedup,
+    mixing,
+    quality_rules,
+    secret_ledger,
+    simhash,
+    token_alignment,
+    token_counts,
+    toxicity,
+    vector_codes,
+)
+from tatflow.llm.text import stored
 from tatflow.session import new_run_dir
 from tatflow.sources.tables import read_table
 
 TOKEN_LIMIT = 512
 
+# Shorter texts are poor whatever the learned rules say, and so are those of which more than this
+# percentage of words lies in repeated passages.
+LEAST_WORDS = 20
+MOST_REPEATED = 30
+
 
 def fold(doc_id: Column) -> Column:
     """One of five parts of the corpus, by a checksum of the id."""
@@ -128,3 +147,42 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return copies.select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
     )
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statistics of every document, and whether fixed limits and the learned rules keep it."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    measured = stored(quality_rules.measure(docs).drop("text"), "quality_rules")
+    rule = quality_rules.first_rule(quality_rules.learn(measured, read_table(spark, source_dir, "labels")))
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return (
+        measured.select("doc_id", *[f"statistics.{c}" for c in columns], rule.alias("rule"))
+        .withColumn("base_failed", failed)
+        .select("doc_id", *columns, "base_failed", (~F.col("base_failed") & (F.col("rule") == 0)).alias("kept"), "rule")
+    )
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A short code for every vector, with its error and that of all vectors with the same label."""
+    coded, codebooks = vector_codes.compress(read_table(spark, source_dir, "embeddings"), keep=("label",))
+    coded = stored(coded, "vector_codes")
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(stored(totals, "vector_codes"), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(vector_codes.listed(codebooks)), 256).alias("codebooks_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual its links are."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.align(docs, bpe.read_definition("byte_bpe_50k.json"), token_alignment.read_model("piece_bpe_32k.model"))
+    groups = F.when(F.col("groups") == "", "").otherwise(digest(F.col("groups")))
+    slim = aligned.withColumn("groups_sha256", groups).drop("groups")
+    return token_alignment.with_link_counts(slim).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
