@@ -10,8 +10,8 @@ import functools
 import json
 import os
 from collections import Counter
-from collections.abc import Iterator
-from itertools import accumulate, count
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,10 @@ ALIGNED = {
 
 # A link is stored as one number: the first token's id times this, plus the second one's.
 LINK = 1 << 32
+# Groups remembered, which never changes a result.
+CACHED_GROUPS = 100_000
+# Groups with fewer links list them one by one.
+FEW_LINKS = 64
 
 
 class BytePairs:
@@ -55,15 +59,15 @@ class BytePairs:
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         ordered = [*byte, *map("".join, merges)]
         tokens = [bytes(map(byte.__getitem__, token)) for token in ordered]
-        self.ids = [model["vocab"][token] for token in ordered]
-        self.sizes = list(map(len, tokens))
+        self.ids = np.array([model["vocab"][token] for token in ordered])
+        self.sizes = np.fromiter(map(len, tokens), np.int64)
         ranks = {token: rank for rank, token in enumerate(tokens)}
         self.encoding = tiktoken.Encoding("pairs", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """The token ids of a text, and how many bytes each token has."""
-        ranks = self.encoding.encode_ordinary(text)
-        return [self.ids[r] for r in ranks], [self.sizes[r] for r in ranks]
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of a text, and the byte at which each token ends."""
+        ranks = np.array(self.encoding.encode_ordinary(text))
+        return self.ids[ranks], self.sizes[ranks].cumsum()
 
 
 class Pieces:
@@ -72,52 +76,89 @@ class Pieces:
     def __init__(self, model: bytes):
         self.processor = SentencePieceProcessor(model_proto=model)
         self.bytes = [self.spelled(i) for i in range(self.processor.get_piece_size())]
+        self.sizes = np.fromiter(map(len, self.bytes), np.int64)
 
     def spelled(self, i: int) -> bytes:
         piece = self.processor.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.processor.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def encode(self, text: str) -> tuple[list[int], list[int], bytes]:
-        """The token ids of a text, how many bytes each token has, and all their bytes."""
-        ids = self.processor.encode(text, num_threads=1)
-        tokens = list(map(self.bytes.__getitem__, ids))
-        return ids, list(map(len, tokens)), b"".join(tokens)
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, bytes]:
+        """The token ids of a text, the byte at which each token ends, and the bytes of all."""
+        listed = self.processor.encode(text, num_threads=1)
+        ids = np.array(listed, np.int64)
+        return ids, self.sizes[ids].cumsum(), b"".join(map(self.bytes.__getitem__, listed))
+
+
+def group_name(left: Sequence[int], right: Sequence[int]) -> str:
+    return ",".join(map(str, left)) + "|" + ",".join(map(str, right))
+
+
+class LinkNames(dict):
+    """The text of a group with one token on either side, by its link."""
+
+    def __missing__(self, link: int) -> str:
+        if len(self) >= CACHED_GROUPS:
+            self.clear()
+        self[link] = name = f"{link // LINK}|{link % LINK}"
+        return name
+
+
+class ShortGroups(dict):
+    """The text and the links of a group with few tokens, by its ids with -1 between both sides."""
+
+    def __missing__(self, ids: tuple[int, ...]) -> tuple[str, list[int]]:
+        if len(self) >= CACHED_GROUPS:
+            self.clear()
+        cut = ids.index(-1)
+        left, right = ids[:cut], ids[cut + 1 :]
+        self[ids] = found = group_name(left, right), [x * LINK + y for x in left for y in right]
+        return found
 
 
 class Aligner:
     def __init__(self, definition: str, model: bytes):
         self.pairs, self.pieces = BytePairs(definition), Pieces(model)
-        self.names = list(map(str, range(max(*self.pairs.ids, len(self.pieces.bytes)) + 1)))
+        self.names, self.short = LinkNames(), ShortGroups()
 
-    def align(self, text: str) -> tuple[int, int, int, int, str, list[int], list[int]]:
+    def align(self, text: str) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
         """Tokens of both kinds, groups, links, the groups as text, and the different links with their numbers."""
-        b, b_sizes, spelled = self.pieces.encode(text) if text else ([], [], b"")
-        if not text or spelled != b" " + text.encode():
-            return 0, 0, 0, 0, "", [], []
-        a, a_sizes = self.pairs.encode(" " + text)
-        a_ends = {end: i for i, end in enumerate(accumulate(a_sizes), 1)}
-        b_ends = {end: i for i, end in enumerate(accumulate(b_sizes), 1)}
-        links: Counter[int] = Counter()
-        single: list[int] = []
-        groups: list[str] = []
-        names = self.names
-        a_from = b_from = 0
-        for end in sorted(a_ends.keys() & b_ends.keys()):
-            a_to, b_to = a_ends[end], b_ends[end]
-            if a_to - a_from == 1 == b_to - b_from:
-                single.append(a[a_from] * LINK + b[b_from])
-                groups.append(names[a[a_from]] + "|" + names[b[b_from]])
+        nothing = np.empty(0, np.int64)
+        if not text:
+            return 0, 0, 0, 0, "", nothing, nothing
+        b, b_places, spelled = self.pieces.encode(text)
+        if spelled != b" " + text.encode():
+            return 0, 0, 0, 0, "", nothing, nothing
+        a, a_places = self.pairs.encode(" " + text)
+        a_ends = dict(zip(a_places.tolist(), range(1, len(a) + 1)))
+        b_ends = dict(zip(b_places.tolist(), range(1, len(b) + 1)))
+        common = sorted(a_ends.keys() & b_ends.keys())
+        a_cuts = np.array([0, *map(a_ends.__getitem__, common)])
+        b_cuts = np.array([0, *map(b_ends.__getitem__, common)])
+        # Most groups have one token on either side; the others are written over these.
+        single = a[a_cuts[:-1]] * LINK + b[b_cuts[:-1]]
+        groups = list(map(self.names.__getitem__, single.tolist()))
+        (longer,) = np.nonzero((np.diff(a_cuts) > 1) | (np.diff(b_cuts) > 1))
+        a_ids, b_ids = a.tolist(), b.tolist()
+        more: list[int] = []
+        many: Counter[int] = Counter()
+        for k, i, i_to, j, j_to in zip(*(x.tolist() for x in (longer, a_cuts[longer], a_cuts[longer + 1], b_cuts[longer], b_cuts[longer + 1]))):
+            left, right = a_ids[i:i_to], b_ids[j:j_to]
+            if len(left) * len(right) < FEW_LINKS:
+                groups[k], own = self.short[*left, -1, *right]
+                more += own
             else:
-                left, right = a[a_from:a_to], b[b_from:b_to]
-                groups.append(",".join(map(names.__getitem__, left)) + "|" + ",".join(map(names.__getitem__, right)))
+                groups[k] = group_name(left, right)
                 # Tokens repeat in long groups, so only different ones are paired.
                 others = Counter(right).items()
                 for x, n in Counter(left).items():
                     for y, m in others:
-                        links[x * LINK + y] += n * m
-            a_from, b_from = a_to, b_to
-        links.update(single)
-        return len(a), len(b), len(groups), links.total(), ";".join(groups), list(links), list(links.values())
+                        many[x * LINK + y] += n * m
+        links = np.concatenate([np.delete(single, longer), np.array([*more, *many], np.int64)])
+        times = np.ones(len(links), np.int64)
+        times[len(links) - len(many) :] = list(many.values())
+        different, place = np.unique(links, return_inverse=True)
+        counts = np.bincount(place, times).astype(np.int64)
+        return len(a), len(b), len(groups), int(counts.sum()), ";".join(groups), different, counts
 
 
 @functools.lru_cache(maxsize=1)

@@ -23,8 +23,8 @@ def test_byte_pairs_equal_the_library():
     library, own = Tokenizer.from_str(definition), token_alignment.BytePairs(definition)
     library.encode_special_tokens = True
     for text in filter(None, TEXTS):
-        ids, sizes = own.encode(text)
-        assert ids == library.encode(text, add_special_tokens=False).ids and sum(sizes) == len(text.encode())
+        ids, ends = own.encode(text)
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids and ends[-1] == len(text.encode())
 
 
 def test_groups_and_link_counts_equal_brute_force(spark):
