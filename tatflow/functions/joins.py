@@ -23,12 +23,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
-def top_client_lookup(lines: DataFrame, top: DataFrame, key: str = "client_id") -> DataFrame:
+def top_client_lookup(lines: DataFrame, top: DataFrame, *keys: str) -> DataFrame:
     """Left outer equi-join of feed lines to the top-client list by exact key.
 
     One output row per line per matching list row (a key listed twice doubles
     its lines), or one row with NULL ``top_client_ind`` when nothing matches.
-    NULL keys match nothing.  The key column comes first, as in a join by name.
+    NULL keys match nothing.  ``keys`` are ``client_id`` unless others are given; they come
+    first, as in a join by name.
     """
-    flags = bounded_broadcast(top.select(key, "top_client_ind"))
-    return lines.join(flags, on=[key], how="left")
+    on = list(keys or ["client_id"])
+    flags = bounded_broadcast(top.select(*on, "top_client_ind"))
+    return lines.join(flags, on=on, how="left")

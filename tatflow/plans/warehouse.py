@@ -9,11 +9,13 @@ go ahead.  Each file's outcome is recorded in a load status table.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tatflow.functions.asof import as_of
 from tatflow.functions.joins import bounded_broadcast
 from tatflow.functions.ranking import global_row_number
 from tatflow.functions.turnaround import case_turnaround
@@ -22,7 +24,9 @@ from tatflow.operators.lake import lake_detail
 from tatflow.operators.quality import dimension_violations
 from tatflow.operators.warehouse import (
     accepted_lines,
+    feed_line_violations,
     file_verdicts,
+    line_is_bad,
     line_violations,
     warehouse_detail,
     warehouse_summary,
@@ -36,6 +40,7 @@ from tatflow.schemas import (
     WAREHOUSE_SUMMARY_SCHEMA,
 )
 from tatflow.session import materialize
+from tatflow.sinks.loads import LEDGER, LOAD, finish_load, is_finished, load_of, new_load, not_loaded, write_load
 from tatflow.sinks.tables import create_star_schema
 from tatflow.sources.csv_feeds import delimited_bulk_load, feed_listing
 
@@ -50,11 +55,6 @@ def new_warehouse(spark: SparkSession, root: str, name: str | None = None) -> st
     """Create a star schema database with its tables under ``root``."""
     database = name or f"tatflow_{uuid.uuid4().hex[:12]}"
     create_star_schema(spark, database, root)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {database}.load_status (feed_key string, lines bigint, "
-        f"bad_lines bigint, status string, subject string, body string) USING parquet "
-        f"LOCATION '{root.rstrip('/')}/load_status'"
-    )
     return database
 
 
@@ -69,7 +69,8 @@ def reload_dimension(feed: DataFrame, table: str, columns: list[str], limits: di
         raise LoadRejected(f"{table}: feed has lines breaking declared constraints")
     spark = feed.sparkSession
     described = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()["data_type"]
-    location = f"{described.split('/load_')[0]}/load_{uuid.uuid4().hex}"
+    # An earlier reload may have moved the table to a folder of its own below its first one.
+    location = f"{re.sub(r'/load_[0-9a-f]{32}/?$', '', described)}/load_{uuid.uuid4().hex}"
     feed.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in columns]).write.parquet(location)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
     spark.catalog.refreshTable(table)
@@ -137,6 +138,8 @@ def warehouse_facts(
     summary_mode: str = "refresh",
     landed: DataFrame | None = None,
     files: DataFrame | None = None,
+    load: str | None = None,
+    lists: DataFrame | None = None,
 ) -> DataFrame:
     """Stage, check and append detail, then summarise all stored detail.
 
@@ -145,20 +148,54 @@ def warehouse_facts(
     clearing earlier ones.  Returns the per-file status rows, which are also
     appended to the load status table.  ``files`` lists the ``feed_key`` of every file
     of the load, so that those with only a header get a status row too.
+
+    ``load`` names the load.  One that broke off anywhere can be repeated under its name: it
+    goes on from where it stopped and stores every line once.  Without a name each call adds its lines.
+
+    If files are flagged by different lists, ``lists`` names the list of each ``feed_key`` in the column
+    ``list_tag``, and ``top`` has the lines of all lists with theirs.
     """
     if summary_mode not in ("refresh", "append"):
         raise ValueError(f"unknown summary mode {summary_mode!r}")
+    load = load or new_load()
     verdicts = stage_files(spark, lines, database)
-    staged = spark.table(f"{database}.stg_investigations")
-    warehouse_detail(staged, top).write.insertInto(f"{database}.fact_detail")
-    summary = warehouse_summary(spark.table(f"{database}.fact_detail"))
-    summary.write.insertInto(f"{database}.fact_summ", overwrite=summary_mode == "refresh")
     judged = verdicts if files is None else with_empty_files(verdicts, files)
-    load_status(judged, landed).write.insertInto(f"{database}.load_status")
+    if not is_finished(spark, database, load):
+        staged = spark.table(f"{database}.stg_investigations")
+        if lists is None:
+            detail = warehouse_detail(staged, top)
+        else:
+            tagged = staged.join(bounded_broadcast(lists.select("feed_key", "list_tag")), "feed_key", "left")
+            detail = warehouse_detail(tagged, top, keep=["list_tag"], keys=("client_id", "list_tag")).drop("list_tag")
+        write_load(detail, database, "fact_detail", load)
+        finish_load(ledger_rows(judged, landed), database, load)
+    # A load without any file changes nothing.
+    if is_finished(spark, database, load):
+        refresh_summary(spark, database, load, summary_mode)
+        write_load(load_status(judged, landed), database, "load_status", load)
     verdicts.unpersist()
     return spark.table(f"{database}.load_status")
 
 
+def ledger_rows(verdicts: DataFrame, landed: DataFrame | None) -> DataFrame:
+    """What the ledger keeps of judged files: their key, content tag if listed, and line counts."""
+    rows = verdicts.select(F.col("feed_key").alias("object_key"), "lines", "bad_lines")
+    if landed is None or "etag" not in landed.columns:
+        tagged = rows.withColumn("etag", F.lit(None).cast("string"))
+    else:
+        tagged = rows.join(bounded_broadcast(landed.select("object_key", "etag")), "object_key", "left")
+    return tagged.select("object_key", "etag", "lines", "bad_lines", F.lit(None).cast("long").alias("detail_rows"))
+
+
+def refresh_summary(spark: SparkSession, database: str, load: str, summary_mode: str = "refresh") -> None:
+    """Summarise all stored detail, and in ``refresh`` mode drop the summaries of earlier loads."""
+    summary = warehouse_summary(spark.table(f"{database}.fact_detail"))
+    if summary_mode == "append":
+        write_load(summary, database, "fact_summ", load)
+    else:
+        summary.withColumn(LOAD, F.lit(load)).write.insertInto(f"{database}.fact_summ_loads", overwrite=True)
+
+
 def warehouse_facts_from_landing(
     spark: SparkSession, landing_root: str, database: str, prefix: str = "large", summary_mode: str = "refresh"
 ) -> DataFrame:
@@ -192,38 +229,83 @@ def load_in_order(
 
     ``lists`` has the arrivals of the list (``event_time, received_at, message_id, etag``) and
     ``versions`` the lines of each ``etag``.  A list replaces the dimension if all its lines pass; each
-    feed is flagged by the dimension stored when it landed, and feeds between two lists load
-    together.  At equal times a list comes first.  Feeds that ``landed`` does not name are left out.
+    feed is flagged by the dimension stored when it landed.  At equal times a list comes first.
+    Feeds that ``landed`` does not name are left out.
+
+    Each file is matched with the list of its time, so all load at once, however often the list changed.
     """
-    order = [F.col(c).asc_nulls_first() for c in ("event_time", "received_at", "message_id", "etag")]
-    # One file's arrivals, a few records a day.  Microseconds keep their order exactly on the driver.
-    arrived = lists.distinct().orderBy(*order).select(F.unix_micros("event_time").alias("at"), "etag").collect()
-    changes = [(None, None)]
-    for at, etag in arrived:
-        if len(changes) == 1 or etag != changes[-1][1]:
-            changes.append((at, etag))
-    files = landed.where(F.col("object_key").startswith(TRANSACTION_PREFIX)).select(
-        F.col("object_key").alias("feed_key"), F.unix_micros("last_modified").alias("at")
+    bad = F.size(dimension_violations(TOP_CLIENT_LENGTH_LIMITS)) > 0
+    failed = versions.groupBy("etag").agg(F.count_if(bad).alias("bad")).where("bad > 0").select("etag")
+    passed = materialize(
+        lists.join(failed, "etag", "left_anti").select(
+            F.col("event_time").alias("at"), "received_at", "message_id", F.col("etag").alias("list_tag")
+        )
+    )
+    fed = lines.select(F.col("feed_key").alias("object_key")).distinct().withColumn("fed", F.lit(True))
+    due = landed.join(fed, "object_key", "left").where(F.col("fed") | F.col("object_key").startswith(TRANSACTION_PREFIX))
+    files = materialize(
+        as_of(
+            due.select(F.col("object_key").alias("feed_key"), F.col("last_modified").alias("at")),
+            passed,
+            "at",
+            "list_tag",
+            ["received_at", "message_id", "list_tag"],
+        )
     )
-    for i, (since, etag) in enumerate(changes):
-        if i:
-            try:
-                reload_top_clients(spark, versions.where(F.col("etag") == F.lit(etag).cast("string")), database)
-            except LoadRejected:
-                # The dimension keeps its earlier rows, and later loads go on with them.
-                pass
-        due = files
-        if i and since is not None:
-            due = due.where(F.coalesce(F.col("at") >= since, F.lit(True)))
-        if i + 1 < len(changes):
-            until = changes[i + 1][0]
-            due = due.where(F.lit(False) if until is None else F.col("at") < until)
-        if due.limit(1).count():
-            own = lines.join(due.select("feed_key"), "feed_key", "left_semi")
-            warehouse_facts(spark, own, spark.table(f"{database}.dim_clients_top"), database, landed=landed, files=due)
+    stored = versions.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in TOP_CLIENT_COLUMNS], F.col("etag").alias("list_tag"))
+    own = lines.join(bounded_broadcast(files.select("feed_key")), "feed_key", "left_semi")
+    warehouse_facts(spark, own, stored, database, landed=landed, files=files, lists=files)
+    order = [F.desc_nulls_last(c) for c in ("at", "received_at", "message_id", "list_tag")]
+    for last in passed.orderBy(*order).limit(1).collect():
+        reload_top_clients(spark, versions.where(F.col("etag") == F.lit(last["list_tag"]).cast("string")), database)
     return spark.table(f"{database}.fact_detail")
 
 
+def load_announced(
+    spark: SparkSession, announced: DataFrame, landed: DataFrame, lines: DataFrame, top: DataFrame, database: str
+) -> DataFrame:
+    """Load the good lines of every announced transaction file, each file once, and set bad lines aside.
+
+    ``announced`` has the ``object_key`` and ``etag`` of each notice, repeats included.  A file is
+    ``outdated``, and not loaded, if ``landed`` does not list its key with that tag.  Bad lines go to the
+    ``quarantine`` table unchanged, with the rules they break.  Files in the ledger are skipped, so a
+    repeated call adds nothing, and one after a load that broke off finishes it.
+
+    Returns each announced file with its ``status`` and what the ledger says about its lines.
+    """
+    listed = landed.select(F.col("object_key").alias("k"), F.col("etag").alias("t")).distinct().withColumn("listed", F.lit(True))
+    files = materialize(
+        announced.where(F.col("object_key").startswith(TRANSACTION_PREFIX))
+        .select("object_key", "etag")
+        .distinct()
+        .join(bounded_broadcast(listed), (F.col("object_key") == F.col("k")) & F.col("etag").eqNullSafe(F.col("t")), "left")
+        .select("object_key", "etag", F.when(F.col("listed"), "loaded").otherwise("outdated").alias("status"))
+    )
+    due = materialize(not_loaded(files.where("status = 'loaded'").select("object_key", "etag"), database))
+    if due.limit(1).count():
+        load = load_of(due)
+        tags = bounded_broadcast(due.withColumnRenamed("object_key", "feed_key"))
+        own = lines.select("feed_key", *FEED_COLUMNS).join(tags, "feed_key").withColumn("bad", line_is_bad())
+        broken = own.where("bad").select("feed_key", "etag", *FEED_COLUMNS, feed_line_violations())
+        write_load(broken, database, "quarantine", load)
+        detail = warehouse_detail(own.where("not bad"), top, keep=["feed_key"])
+        write_load(detail.drop("feed_key"), database, "fact_detail", load)
+        counted = own.groupBy("feed_key").agg(F.count(F.lit(1)).alias("lines"), F.count_if("bad").alias("bad_lines"))
+        stored = detail.groupBy("feed_key").agg(F.count(F.lit(1)).alias("detail_rows"))
+        numbers = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("lines", "bad_lines", "detail_rows")]
+        entries = due.withColumn("feed_key", F.col("object_key")).join(counted, "feed_key", "left").join(stored, "feed_key", "left")
+        finish_load(entries.select("object_key", "etag", *numbers), database, load)
+    # A call that broke off here left the summary behind, so it is always brought up to date.
+    for entry in spark.table(f"{database}.{LEDGER}").limit(1).collect():
+        refresh_summary(spark, database, entry[LOAD])
+    entered = spark.table(f"{database}.{LEDGER}").select(F.col("object_key").alias("k"), F.col("etag").alias("t"), "lines", "bad_lines", "detail_rows")
+    zero = F.lit(0).cast("long")
+    return files.join(bounded_broadcast(entered), (F.col("object_key") == F.col("k")) & F.col("etag").eqNullSafe(F.col("t")), "left").select(
+        "object_key", "etag", "status",
+        F.coalesce("lines", zero).alias("lines"), F.coalesce("bad_lines", zero).alias("quarantined"), F.coalesce("detail_rows", zero).alias("detail_rows"),
+    )
+
+
 def violations_report(lines: DataFrame) -> DataFrame:
     """Every line and rule that would fail a warehouse load."""
     return line_violations(lines, ["feed_key", "inqr_id"]).select(
@@ -293,7 +375,9 @@ def append_load_summaries(
 
     Returns the summary table, which keeps what it held before.
     """
-    appended_summaries(lines, top, landed).write.insertInto(f"{database}.fact_summ")
+    load = new_load()
+    write_load(appended_summaries(lines, top, landed), database, "fact_summ", load)
+    finish_load(ledger_rows(file_verdicts(lines), landed), database, load)
     return spark.table(f"{database}.fact_summ")
 
 
@@ -402,11 +486,13 @@ def stage_positional_load(spark: SparkSession, loaded: DataFrame, database: str)
     return files
 
 
-def limited_insert(lines: DataFrame, top: DataFrame, table: str, n: int = 10) -> None:
-    """Insert at most ``n`` arbitrary detail rows of accepted files into ``table``."""
+def limited_insert(lines: DataFrame, top: DataFrame, database: str, n: int = 10) -> None:
+    """Insert at most ``n`` arbitrary detail rows of accepted files into the detail fact."""
     verdicts = file_verdicts(lines)
     detail = warehouse_detail(accepted_lines(lines, verdicts), top)
-    detail.limit(n).write.insertInto(table)
+    load = new_load()
+    write_load(detail.limit(n), database, "fact_detail", load)
+    finish_load(ledger_rows(verdicts, None), database, load)
 
 
 def warehouse_dimension(spark: SparkSession, landing_root: str, key: str, database: str) -> str:
@@ -440,8 +526,6 @@ def rejected_file_lines(lines: DataFrame) -> DataFrame:
     Clean lines of a rejected file are listed too, with an empty
     ``broken_rules``, so the file can be repaired and resent whole.
     """
-    from tatflow.operators.warehouse import feed_line_violations
-
     verdicts = file_verdicts(lines)
     rejected = verdicts.where(~F.col("accepted")).select("feed_key")
     return lines.join(rejected, on=["feed_key"], how="left_semi").select(
