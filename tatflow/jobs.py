@@ -20,13 +20,15 @@ from tatflow.functions.parsing import blank_to_null, day_first_date, integer_tex
 from tatflow.functions.joins import top_client_lookup as flag_top_clients
 from tatflow.functions.turnaround import case_turnaround as case_tat
 from tatflow.functions.turnaround import first_turnaround, last_turnaround, partition_keys
-from tatflow.operators import arrivals, cases, histories, quality, reports
+from tatflow.operators import arrivals, cases, histories, quality, reports, value_types
 from tatflow.operators.lake import lake_detail, lake_summary, typed_feed
 from tatflow.plans import lake as lake_plans
+from tatflow.plans import published
 from tatflow.plans import warehouse as wh
 from tatflow.schemas import CLIENT_TEXT_SCHEMA, DATE_COLUMNS
 from tatflow.session import new_run_dir
-from tatflow.sinks.files import parquet_append, parquet_overwrite, partitioned_overwrite, read_back
+from tatflow.sinks.files import parquet_append, parquet_overwrite, partitioned_overwrite
+from tatflow.sources.stored import stored_table_scan
 from tatflow.sources import tables
 from tatflow.sources.events import decode_arrival_events
 
@@ -65,7 +67,7 @@ def feed_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'feed_audit_log')}/arrival_notices"
     notices = arrivals.arrival_notices(_decoded(spark, source_dir), tables.landed_objects(spark, source_dir))
     parquet_append(notices, path)
-    return read_back(spark, path, notices.schema)
+    return stored_table_scan(spark, path, notices.schema)
 
 
 def arrival_work_queue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -210,7 +212,7 @@ def lake_client_dimensions(spark: SparkSession, source_dir: str, output_dir: str
         tables.top_client_feed(spark, source_dir),
         output_dir or new_run_dir(spark, "lake_client_dimensions"),
     )
-    return read_back(spark, paths["dim_clients"], CLIENT_TEXT_SCHEMA)
+    return stored_table_scan(spark, paths["dim_clients"], CLIENT_TEXT_SCHEMA)
 
 
 def lake_fact_detail(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -261,6 +263,14 @@ def summary_day_range(spark: SparkSession, source_dir: str, output_dir: str | No
     return lake_plans.day_range(spark, names[lake_plans.SUMMARY], YEAR_END_FIRST_DAY, YEAR_END_LAST_DAY)
 
 
+def lake_published_versions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the lake facts after each day of deliveries; what each version says about the days it touched."""
+    root = output_dir or new_run_dir(spark, "lake_published_versions")
+    lines, top = tables.feed_lines(spark, source_dir), tables.top_client_feed(spark, source_dir)
+    published.publish_days(spark, lines, top, tables.landed_objects(spark, source_dir), root)
+    return published.version_report(spark, root)
+
+
 # Warehouse dimensions ---------------------------------------------------------------
 
 
@@ -353,7 +363,27 @@ def client_dimension_history(spark: SparkSession, source_dir: str, output_dir: s
     ):
         history = histories.dimension_history(decoded, key, tables.read_table(spark, source_dir, table), value)
         parquet_overwrite(history, f"{run}/{name}")
-    return read_back(spark, f"{run}/clients", history.schema)
+    return stored_table_scan(spark, f"{run}/clients", history.schema)
+
+
+def client_day_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily turnaround of each client under the name and top-client mark valid on that day."""
+    return histories.client_day_as_of(
+        tables.feed_lines(spark, source_dir),
+        _decoded(spark, source_dir),
+        tables.read_table(spark, source_dir, "client_master_versions"),
+        tables.read_table(spark, source_dir, "client_top_versions"),
+    )
+
+
+def first_resolution_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of cases still unresolved after each number of days, for top clients and others."""
+    return cases.first_resolution_curve(tables.feed_lines(spark, source_dir), tables.top_client_feed(spark, source_dir))
+
+
+def feed_type_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction files whose values give a column another type than usual."""
+    return value_types.type_drift(value_types.type_summary(tables.feed_lines(spark, source_dir)))
 
 
 def landing_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -762,3 +792,61 @@ SELECT bus_dt, count(DISTINCT feed_key) AS files, arg_min(feed_key, rank) AS fir
        sum(inqr_amt) FILTER (WHERE rank = lo) AS first_total_value, sum(inqr_amt) AS last_total_value
 FROM d JOIN b ON bus_dt IS NOT DISTINCT FROM touched GROUP BY bus_dt
 """
+
+CLIENT_DAY_AS_OF_SQL = f"""
+WITH e AS (SELECT * FROM ({ARRIVAL_EVENT_DECODE_SQL}) WHERE event_time IS NOT NULL),
+s AS (SELECT bus_dt, client_id, CAST(sum(tat) AS BIGINT) AS total_tat, avg(tat) AS avg_tat, sum(inqr_amt) AS total_value, count(inqr_id) AS rslv_cnt
+      FROM (SELECT *, (frst_rslv_dt - case_entr_dt) + (calc_rslv_dt - last_ropned_dt) AS tat FROM ({_SQL_TYPED_FEED})) GROUP BY ALL),
+d AS (SELECT bus_dt AS on_day, object_key AS k, arg_max(etag, row(event_time, received_at, message_id, etag)) AS tag
+      FROM (SELECT DISTINCT bus_dt FROM s) JOIN e ON event_time < bus_dt + INTERVAL 1 DAY GROUP BY ALL)
+SELECT bus_dt, client_id,
+       (SELECT min(client_name) FROM client_master_versions v JOIN d ON k = 'small/clients_all.csv' AND tag = v.etag
+        WHERE on_day = s.bus_dt AND v.client_id = s.client_id) AS client_name,
+       EXISTS (SELECT 1 FROM client_top_versions v JOIN d ON k = 'small/clients_top.csv' AND tag = v.etag
+               WHERE on_day = s.bus_dt AND v.client_id = s.client_id AND top_client_ind = 'Y') AS top_client,
+       total_tat, avg_tat, total_value, rslv_cnt
+FROM s
+"""
+
+FIRST_RESOLUTION_CURVE_SQL = f"""
+WITH c AS (SELECT inqr_id IN (SELECT inqr_id FROM inquiry_feed JOIN client_top_list USING (client_id) WHERE top_client_ind = 'Y' AND inqr_id IS NOT NULL) AS top_client,
+                  coalesce(frst_rslv_dt, last_bus_dt) - case_entr_dt AS days, frst_rslv_dt IS NOT NULL AS ended
+           FROM ({CASE_LIFECYCLE_SQL})),
+r AS (SELECT top_client, days, (SELECT count(*) FROM c x WHERE x.top_client = c.top_client AND x.days >= c.days) AS at_risk, count(*) AS resolved
+      FROM c WHERE ended AND days >= 0 GROUP BY top_client, days)
+SELECT top_client, CAST(days AS INTEGER) AS days, at_risk, resolved,
+       (SELECT product(1 - p.resolved / p.at_risk) FROM r p WHERE p.top_client = r.top_client AND p.days <= r.days) AS still_open
+FROM r
+"""
+
+_SQL_KIND = f"""CASE WHEN regexp_full_match(v, '-?(0|[1-9][0-9]*)') AND try_cast(v AS BIGINT) IS NOT NULL THEN 1
+            WHEN regexp_full_match(v, '-?(0|[1-9][0-9]*)([.][0-9]+)?') THEN 2
+            WHEN v = trim(v) AND ({_sql_date('v')}) IS NOT NULL THEN 3 ELSE 4 END"""
+_SQL_COMMON_TYPE = """CASE WHEN count(*) FILTER (WHERE k = 1) >= {0} * count(*) THEN 'integer' WHEN count(*) FILTER (WHERE k <= 2) >= {0} * count(*) THEN 'decimal'
+            WHEN count(*) FILTER (WHERE k = 3) >= {0} * count(*) THEN 'date' ELSE 'text' END"""
+
+FEED_TYPE_DRIFT_SQL = f"""
+WITH x AS (SELECT feed_key, column_name, v, {_SQL_KIND} AS k FROM (UNPIVOT inquiry_feed ON COLUMNS(* EXCLUDE feed_key) INTO NAME column_name VALUE v)),
+u AS (SELECT column_name, {_SQL_COMMON_TYPE.format(0.9)} AS usual_type FROM x GROUP BY column_name),
+m AS (SELECT x.*, usual_type, CASE usual_type WHEN 'integer' THEN k > 1 WHEN 'decimal' THEN k > 2 WHEN 'date' THEN k <> 3 ELSE false END AS misfit FROM x JOIN u USING (column_name))
+SELECT column_name, feed_key, usual_type, {_SQL_COMMON_TYPE.format(1)} AS file_type, count(*) FILTER (WHERE misfit) AS misfits, min(v) FILTER (WHERE misfit) AS value
+FROM m GROUP BY column_name, feed_key, usual_type HAVING usual_type <> file_type
+"""
+
+TURNAROUND_ROLLUP_SQL = f"""
+WITH t AS (SELECT *, (frst_rslv_dt - case_entr_dt) + (calc_rslv_dt - last_ropned_dt) AS tat FROM ({_SQL_TYPED_FEED})),
+g AS (SELECT 'day' AS grain, bus_dt AS period, * FROM t UNION ALL SELECT 'month', CAST(date_trunc('month', bus_dt) AS DATE), * FROM t
+      UNION ALL SELECT 'year', CAST(date_trunc('year', bus_dt) AS DATE), * FROM t)
+SELECT grain, period, grouping(client_id) = 1 AS all_clients, client_id, CAST(sum(tat) AS BIGINT) AS total_tat, avg(tat) AS avg_tat,
+       sum(inqr_amt) AS total_value, count(inqr_id) AS rslv_cnt
+FROM g GROUP BY GROUPING SETS ((grain, period, client_id), (grain, period))
+"""
+
+LAKE_PUBLISHED_VERSIONS_SQL = f"""
+WITH f AS (SELECT feed_key, CAST(last_modified AS DATE) AS landed_on FROM (SELECT DISTINCT feed_key FROM inquiry_feed) LEFT JOIN landed_objects ON object_key = feed_key),
+d AS (SELECT x.*, coalesce(landed_on, (SELECT max(landed_on) FROM f)) AS landed_on FROM ({_SQL_LAKE_DETAIL}) x JOIN f USING (feed_key)),
+t AS (SELECT DISTINCT landed_on AS version, bus_dt AS touched FROM d)
+SELECT version, bus_dt, count(DISTINCT client_id) AS clients, count(inqr_id) AS rslv_cnt,
+       CAST(sum(CAST(first_tat AS BIGINT) + last_tat) AS BIGINT) AS total_tat, sum(inqr_amt) AS total_value
+FROM t JOIN d ON d.bus_dt IS NOT DISTINCT FROM touched AND landed_on <= version GROUP BY version, bus_dt
+"""

@@ -78,7 +78,7 @@ def open_case_backlog(lines: DataFrame) -> DataFrame:
         .groupBy("bus_dt")
         .agg(F.min("entr").alias("oldest_entr_dt"))
     )
-    age = F.unix_date("bus_dt") - F.col("open_entry_days") / F.col("open_cases")
+    age = (F.unix_date("bus_dt") * F.col("open_cases") - F.col("open_entry_days")) / F.col("open_cases")
     return (
         running.join(days, "bus_dt", "left_semi")
         .join(oldest, "bus_dt", "left")
@@ -86,6 +86,44 @@ def open_case_backlog(lines: DataFrame) -> DataFrame:
     )
 
 
+def first_resolution_curve(lines: DataFrame, top: DataFrame) -> DataFrame:
+    """The share of cases still unresolved after each number of days, for top clients and others.
+
+    An open case counts until the last business date that reports it (the Kaplan-Meier estimate), so
+    cases that take long are not left out as in an average.  Running products and sums are taken over at
+    most one row per group and number of days.
+    """
+    listed = top.where("top_client_ind = 'Y'").select("client_id", F.lit(True).alias("listed")).distinct()
+    typed = typed_feed(lines, keep=[]).where("inqr_id is not null")
+    cases = (
+        typed.join(bounded_broadcast(listed), "client_id", "left")
+        .groupBy("inqr_id")
+        .agg(
+            F.coalesce(F.max("listed"), F.lit(False)).alias("top_client"),
+            F.min("case_entr_dt").alias("entered"),
+            F.min("frst_rslv_dt").alias("resolved"),
+            F.max("bus_dt").alias("watched"),
+        )
+    )
+    counted = (
+        cases.select("top_client", F.datediff(F.coalesce("resolved", "watched"), "entered").alias("days"), F.col("resolved").isNotNull().alias("ended"))
+        .where("days >= 0")
+        .groupBy("top_client", "days")
+        .agg(F.count(F.lit(1)).alias("cases"), F.count_if("ended").alias("resolved"))
+    )
+    from_here = Window.partitionBy("top_client").orderBy("days").rowsBetween(0, Window.unboundedFollowing)
+    so_far = Window.partitionBy("top_client").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    left = F.log(1 - F.col("resolved") / F.col("at_risk"))
+    # The logarithm of 0 is NULL in Spark: once all cases are resolved, none is open.
+    none_left = F.max(F.col("resolved") == F.col("at_risk")).over(so_far)
+    return (
+        counted.withColumn("at_risk", F.sum("cases").over(from_here))
+        .where("resolved > 0")
+        .withColumn("still_open", F.when(none_left, 0.0).otherwise(F.exp(F.sum(left).over(so_far))))
+        .select("top_client", "days", "at_risk", "resolved", "still_open")
+    )
+
+
 def client_month_scorecard(lines: DataFrame, clients: DataFrame, top: DataFrame) -> DataFrame:
     """Median and 90th percentile turnaround of each client and month, next to the month before.
 

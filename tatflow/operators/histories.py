@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tatflow.functions.asof import as_of
 from tatflow.functions.joins import bounded_broadcast
 from tatflow.functions.turnaround import case_turnaround
 from tatflow.operators.arrivals import ALL_CLIENTS_KEY, TOP_CLIENTS_KEY, TRANSACTION_PREFIX
-from tatflow.operators.lake import lake_detail
+from tatflow.operators.lake import lake_detail, lake_summary, typed_columns, typed_feed, with_turnaround
 from tatflow.plans.warehouse import load_order
+from tatflow.schemas import PARTITION_COLUMNS
 
 
 def client_snapshot_history(decoded: DataFrame, client_versions: DataFrame, top_versions: DataFrame) -> DataFrame:
@@ -64,6 +66,31 @@ def dimension_history(decoded: DataFrame, key: str, versions: DataFrame, value:
     )
 
 
+def client_day_as_of(lines: DataFrame, decoded: DataFrame, client_versions: DataFrame, top_versions: DataFrame) -> DataFrame:
+    """Each client's daily turnaround, with the name and top-client mark that were valid on that day.
+
+    Valid on a day is the last version of a client file that was sent before the day ended (UTC).
+    """
+    figures = lake_summary(with_turnaround(typed_feed(lines, keep=[]))).drop(*PARTITION_COLUMNS)
+    day_end = F.timestamp_micros((F.unix_date("bus_dt").cast("long") + 1) * 86_400_000_000 - 1)
+    days = lines.select(typed_columns()["bus_dt"].alias("bus_dt")).where("bus_dt is not null").distinct().withColumn("event_time", day_end)
+    sent = decoded.where("event_time is not null")
+    for key, tag in ((ALL_CLIENTS_KEY, "names"), (TOP_CLIENTS_KEY, "marks")):
+        changes = sent.where(F.col("object_key") == key).select("event_time", "received_at", "message_id", F.col("etag").alias(tag))
+        days = as_of(days, changes, "event_time", tag, ["received_at", "message_id", tag])
+    names = client_versions.groupBy(F.col("etag").alias("names"), "client_id").agg(F.min("client_name").alias("client_name"))
+    marked = top_versions.where("top_client_ind = 'Y'").select(F.col("etag").alias("marks"), "client_id", F.lit(True).alias("marked")).distinct()
+    return (
+        figures.join(bounded_broadcast(days.drop("event_time")), "bus_dt", "left")
+        .join(names, ["names", "client_id"], "left")
+        .join(bounded_broadcast(marked), ["marks", "client_id"], "left")
+        .select(
+            "bus_dt", "client_id", "client_name", F.coalesce("marked", F.lit(False)).alias("top_client"),
+            "total_tat", "avg_tat", "total_value", "rslv_cnt",
+        )
+    )
+
+
 def landing_reconciliation(landed: DataFrame, decoded: DataFrame, lines: DataFrame) -> DataFrame:
     """Every transaction file that was listed, announced or read, with the first gap in its way."""
     listed = landed.select("object_key", "etag").distinct().withColumn("current", F.lit(True))

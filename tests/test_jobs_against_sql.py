@@ -44,6 +44,10 @@ CASES = {
     "client_snapshot_history": (jobs.client_snapshot_history, jobs.CLIENT_SNAPSHOT_HISTORY_SQL),
     "client_dimension_history": (jobs.client_dimension_history, jobs.CLIENT_DIMENSION_HISTORY_SQL),
     "landing_reconciliation": (jobs.landing_reconciliation, jobs.LANDING_RECONCILIATION_SQL),
+    "client_day_as_of": (jobs.client_day_as_of, jobs.CLIENT_DAY_AS_OF_SQL),
+    "feed_type_drift": (jobs.feed_type_drift, jobs.FEED_TYPE_DRIFT_SQL),
+    "first_resolution_curve": (jobs.first_resolution_curve, jobs.FIRST_RESOLUTION_CURVE_SQL),
+    "lake_published_versions": (jobs.lake_published_versions, jobs.LAKE_PUBLISHED_VERSIONS_SQL),
     "late_day_restatement": (jobs.late_day_restatement, jobs.LATE_DAY_RESTATEMENT_SQL),
 }
 
