@@ -13,6 +13,8 @@ from tatflow.llm.text import folded_words, per_text
 SHINGLE = 5
 # One in 2 ** SCALE_BITS shingle hashes is kept.
 SCALE_BITS = 3
+# Texts with fewer hashes than this in their sketch keep all they have.
+FEW = 16
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -36,34 +38,53 @@ def shingle_hashes(text: str, shingle: int = SHINGLE) -> np.ndarray:
 
 
 def sketch(text: str, shingle: int = SHINGLE, scale_bits: int = SCALE_BITS) -> bytes:
-    """The shingle hashes below a fixed fraction of all values, as big-endian 32-bit numbers.
+    """The upper halves of all shingle hashes below a fixed fraction of all values, as big-endian numbers.
 
-    The smallest hash is kept in any case, so every text with words has a sketch.
+    A text of which fewer than ``FEW`` hashes are that small keeps all of its hashes.  The first byte says
+    which: one in 2 to its power was kept.  Texts without words have an empty sketch.
     """
-    hashes = shingle_hashes(text, shingle)
-    kept = hashes[: max(1, np.searchsorted(hashes, np.uint64(1 << (64 - scale_bits))))]
-    return np.unique(np.minimum(kept >> np.uint64(32 - scale_bits), 0xFFFFFFFF)).astype(">u4").tobytes()
+    hashes = np.unique(shingle_hashes(text, shingle) >> np.uint64(32))
+    kept = below(hashes, scale_bits)
+    return packed(0, hashes) if len(kept) < FEW else packed(scale_bits, kept)
 
 
-def merge(a: bytes, b: bytes) -> bytes:
-    """The sketch of two documents together (exact where both kept more than a smallest hash)."""
-    return np.union1d(np.frombuffer(a, ">u4"), np.frombuffer(b, ">u4")).astype(">u4").tobytes()
+def below(numbers: np.ndarray, scale_bits: int) -> np.ndarray:
+    return numbers[: np.searchsorted(numbers, 1 << (32 - scale_bits))]
+
+
+def packed(scale_bits: int, numbers: np.ndarray) -> bytes:
+    return bytes([scale_bits]) + numbers.astype(">u4").tobytes() if len(numbers) else b""
 
 
-def shared(a: bytes, b: bytes) -> int:
-    return len(np.intersect1d(np.frombuffer(a, ">u4"), np.frombuffer(b, ">u4"), assume_unique=True))
+def comparable(a: bytes, b: bytes) -> tuple[int, np.ndarray, np.ndarray]:
+    """The smaller fraction of two sketches, and the numbers of both that it covers."""
+    scale_bits = max(a[:1] + b[:1], default=0)
+    x, y = (below(np.frombuffer(s[1:], ">u4").astype(np.int64), scale_bits) for s in (a, b))
+    return scale_bits, x, y
+
+
+def merge(a: bytes, b: bytes) -> bytes:
+    """The sketch of two documents together."""
+    scale_bits, x, y = comparable(a, b)
+    return packed(scale_bits, np.union1d(x, y))
 
 
 def resemblance(a: bytes, b: bytes) -> float:
     """Estimated share of the shingles of either text that both have; two empty texts are alike."""
-    both = shared(a, b)
-    either = (len(a) + len(b)) // 4 - both
-    return both / either if either else 1.0
+    if a == b:
+        return 1.0
+    _, x, y = comparable(a, b)
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    either = len(x) + len(y) - both
+    return both / either if either else 0.0
 
 
 def containment(a: bytes, b: bytes) -> float:
     """Estimated share of the shingles of text ``a`` that text ``b`` has (empty ``a``: 1)."""
-    return shared(a, b) / (len(a) // 4) if a else 1.0
+    if not a or a == b:
+        return 1.0
+    _, x, y = comparable(a, b)
+    return len(np.intersect1d(x, y, assume_unique=True)) / len(x) if len(x) else 0.0
 
 
 def _compared(measure, a: Column, b: Column) -> Column:

@@ -141,6 +141,19 @@ def test_sketches_estimate_containment():
     assert abs(sketches.containment(part, whole) - 1) < 0.02
     assert abs(sketches.resemblance(part, whole) - 0.25) < 0.06
     assert sketches.sketch("") == b"" and sketches.resemblance(b"", b"") == 1
+    merged = sketches.merge(part, sketches.sketch(" ".join(words[4000:6000])))
+    assert sketches.containment(merged, whole) > 0.98 and sketches.merge(b"", part) == part
+
+
+def test_short_texts_have_fingerprints_of_their_own():
+    texts = ["red apples fall", "nine ships sail", "a", "b", *(f"word{i} and {i} more words" for i in range(300))]
+    assert len({sketches.sketch(t) for t in texts}) == len(texts)
+    assert sketches.resemblance(sketches.sketch(texts[0]), sketches.sketch(texts[1])) == 0
+    # 14 of 26 different shingles are in both; short texts keep all, so the share is exact.
+    one, other = (" ".join(f"w{i}" for i in span) for span in (range(24), range(6, 30)))
+    assert sketches.resemblance(sketches.sketch(one), sketches.sketch(other)) == 14 / 26
+    long = " ".join(f"w{i}" for i in range(3000))
+    assert sketches.containment(sketches.sketch(long), sketches.sketch(one)) < 0.03
 
 
 def test_language_model_is_a_distribution_and_beats_word_counts(spark):
