@@ -9,7 +9,7 @@ classes of all their neighbours best, sweep after sweep until few move.
 Texts are cut into blocks that fit a task.  A block lists its distinct words once, dealt into
 buckets by hash, and keeps texts as numbers of words in that list.  Counts and classes of words
 are worked out per bucket from all blocks, and sent back to each block for its own words
-only.  So no task and not the driver ever holds the vocabulary of the corpus.
+only.  The first answer also numbers the words of each bucket, so later sweeps send numbers, not words.  So no task and not the driver ever holds the vocabulary of the corpus.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ FEW_MOVES = 0.01
 # Only keeps a corpus whose words never settle from going on for ever.
 MOST_SWEEPS = 50
 WAITING = 3
+# Spreads numbers of words over all 64 bits.
+MIXER = 0x9E3779B97F4A7C15
 BLOCK_TOKENS = 1_000_000
 BUCKET_BYTES = 8_000_000
 WORDS_AT_ONCE = 1 << 16
@@ -46,7 +48,7 @@ UNKNOWN = 255
 
 BLOCKS = "block long, ids array<long>, training binary, sizes binary, tokens binary, words array<binary>, trained long, frequent array<struct<word:binary,n:long>>"
 SHARES = "bucket int, block long, words binary, classes binary, counts binary, kinds binary, contexts binary, seen binary"
-ANSWERS = "block long, bucket int, counts binary, classes binary, sums array<long>"
+ANSWERS = "block long, bucket int, counts binary, classes binary, numbers binary, sums array<long>"
 SCORED = "doc_id long, training boolean, n_tokens long, n_known long, base_score double, emission double, classes binary"
 
 
@@ -211,7 +213,8 @@ def with_answers(blocks: DataFrame, answers: DataFrame, *fields: str) -> DataFra
 def word_shares(blocks: DataFrame, classes: int, known: dict[bytes, int] | None = None) -> DataFrame:
     """Rows of ``SHARES``: what each block tells about its words of each bucket.
 
-    Words have the classes in ``known``, or those in the column ``answers`` if it is None.
+    Words have the classes in ``known``, or those in the column ``answers`` if it is None.  In that case
+    ``words`` holds their numbers.
     ``counts`` is how often each word is in training texts.  Its contexts are the classes of the
     nearest words with a class before it and, numbered from ``classes`` on, after it: ``kinds``
     is how many different ones a word has, ``contexts`` lists them word by word and ``seen`` how
@@ -224,8 +227,10 @@ def word_shares(blocks: DataFrame, classes: int, known: dict[bytes, int] | None
             for row in batch.itertuples():
                 if known is None:
                     own = np.concatenate([np.frombuffer(a["classes"], np.uint8) for a in row.answers])
+                    dealt = [(a["bucket"], a["numbers"], len(a["classes"])) for a in row.answers]
                 else:
                     own = np.fromiter((known.get(w, UNKNOWN) for w in split_words(row.words)), np.uint8)
+                    dealt = [(b, share, share.count(b" ") + 1) for b, share in enumerate(row.words) if share is not None]
                 tokens, training = training_tokens(row)
                 used = tokens[training].astype(np.int64)
                 counts = np.bincount(used, minlength=len(own))
@@ -243,17 +248,15 @@ def word_shares(blocks: DataFrame, classes: int, known: dict[bytes, int] | None
                 contexts = places % (2 * classes)
                 at, out = 0, []
                 ends = np.concatenate([[0], np.cumsum(kinds)])
-                for bucket, share in enumerate(row.words):
-                    if share is not None:
-                        to = at + share.count(b" ") + 1
-                        a, b = ends[at], ends[to]
-                        arrays = own[at:to], counts[at:to], kinds[at:to], contexts[a:b], seen[a:b]
-                        out.append((bucket, row.block, share, *map(_bytes, arrays, ("u1", "<i4", "<u2", "<u2", "<i4"))))
-                        at = to
+                for bucket, share, size in dealt:
+                    to = at + size
+                    a, b = ends[at], ends[to]
+                    arrays = own[at:to], counts[at:to], kinds[at:to], contexts[a:b], seen[a:b]
+                    out.append((bucket, row.block, share, *map(_bytes, arrays, ("u1", "<i4", "<u2", "<u2", "<i4"))))
+                    at = to
                 yield pd.DataFrame(out, columns=columns)
 
-    wanted = ["block", "training", "sizes", "tokens", "words"] + ["answers"] * (known is None)
-    return blocks.select(*wanted).mapInPandas(deal, SHARES)
+    return blocks.select("block", "training", "sizes", "tokens", "answers" if known is None else "words").mapInPandas(deal, SHARES)
 
 
 def judge_words(shares: DataFrame, model: np.ndarray, sweep: int = 0) -> DataFrame:
@@ -273,9 +276,15 @@ def judge_words(shares: DataFrame, model: np.ndarray, sweep: int = 0) -> DataFra
     ties = ties.reshape(2 * classes, classes)
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
-        index = Numbering()
-        local = [np.fromiter(map(index.__getitem__, w.split(b" ")), np.int64) for w in rows["words"]]
-        size = len(index)
+        # In this order words get the same numbers in every run.
+        rows = rows.sort_values("block")
+        if sweep:
+            local = [np.frombuffer(w, "<i4").astype(np.int64) for w in rows["words"]]
+            size = 1 + max(int(w.max()) for w in local)
+        else:
+            index = Numbering()
+            local = [np.fromiter(map(index.__getitem__, w.split(b" ")), np.int64) for w in rows["words"]]
+            size = len(index)
         total, old = np.zeros(size, np.int64), np.full(size, UNKNOWN, np.uint8)
         for words, n, own in zip(local, rows["counts"], rows["classes"]):
             total[words] += np.frombuffer(n, "<i4")
@@ -285,7 +294,7 @@ def judge_words(shares: DataFrame, model: np.ndarray, sweep: int = 0) -> DataFra
         holders = holders[order]
         contexts = np.frombuffer(b"".join(rows["contexts"]), "<u2")[order]
         seen = np.frombuffer(b"".join(rows["seen"]), "<i4")[order]
-        names, unsettled = list(index), 0
+        unsettled = 0
         best, counted = old.copy(), np.zeros((classes, 2 * classes))
         for start in range(0, size, WORDS_AT_ONCE):
             n = min(WORDS_AT_ONCE, size - start)
@@ -297,7 +306,8 @@ def judge_words(shares: DataFrame, model: np.ndarray, sweep: int = 0) -> DataFra
             moving = np.flatnonzero(new != own)
             unsettled += int(total[start + judged[moving]].sum())
             if sweep:
-                waiting = [i for i in moving if xxh64_intdigest(names[start + judged[i]], sweep) % WAITING == 0]
+                mixed = (start + judged[moving] + 1).astype(np.uint64) * np.uint64(MIXER * (2 * sweep + 1) % (1 << 64))
+                waiting = moving[(mixed >> np.uint64(33)) % np.uint64(WAITING) == 0]
                 new[waiting] = own[waiting]
             best[start + judged] = new
             for c in np.unique(new):
@@ -308,8 +318,8 @@ def judge_words(shares: DataFrame, model: np.ndarray, sweep: int = 0) -> DataFra
         words = np.bincount(best[used], minlength=classes)
         sums = np.concatenate([tokens, words, [unsettled], counted.T.ravel()])
         bucket = int(rows["bucket"].iloc[0])
-        out = [(b, bucket, _bytes(total[w], "<i8"), best[w].tobytes(), None) for b, w in zip(rows["block"], local)]
-        out.append((None, bucket, None, None, sums.astype(np.int64).tolist()))
+        out = [(b, bucket, _bytes(total[w], "<i8"), best[w].tobytes(), _bytes(w, "<i4"), None) for b, w in zip(rows["block"], local)]
+        out.append((None, bucket, None, None, None, sums.astype(np.int64).tolist()))
         answers = pd.DataFrame(out, columns=[c.split()[0] for c in ANSWERS.split(", ")])
         return answers.astype({"block": "Int64"})
 
@@ -379,6 +389,14 @@ def class_bigrams(sequences: DataFrame, classes: int) -> np.ndarray:
     return matrix.reshape(classes, classes)
 
 
+def delete_stored(table: DataFrame) -> None:
+    """Delete the files of a table that this run stored and that nothing reads any more."""
+    spark = table.sparkSession
+    for folder in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text", classes: int = CLASSES) -> DataFrame:
     """Score every whole text with a class bigram model learned from the rows where ``training`` holds.
 
@@ -416,12 +434,14 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     answers = stored(judge_words(word_shares(blocks, classes, known), model), "class_lm")
     tokens, words, _, others = summed(answers, classes)
     model += others
+    slim = blocks.select("block", "training", "sizes", "tokens")
     for sweep in range(1, MOST_SWEEPS + 1):
-        shares = word_shares(with_answers(blocks, answers, "classes"), classes)
-        answers = stored(judge_words(shares, model, sweep), "class_lm")
+        shares = word_shares(with_answers(slim, answers, "classes", "numbers"), classes)
+        before, answers = answers, stored(judge_words(shares, model, sweep), "class_lm")
         tokens, words, unsettled, model = summed(answers, classes)
+        delete_stored(before)
         # Spark deletes the shuffle files of a sweep only once its driver collects the garbage.
-        del shares
+        del shares, before
         docs.sparkSession.sparkContext._jvm.System.gc()
         if unsettled <= FEW_MOVES * trained:
             break
