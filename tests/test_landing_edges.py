@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tatflow.plans import warehouse
 from tatflow.plans.lake import read_top_client_csv
 from tatflow.schemas import FEED_COLUMNS
+from tatflow.sources.csv_feeds import csv_scan_typed
 from tatflow.sources.events import decode_arrival_events
 from tatflow.streaming import feeds
 from tatflow.streaming.common import partition_filter
@@ -97,3 +99,15 @@ def test_thousands_of_touched_days_plan(spark):
     keys = [(2000 + i // 366, i % 12 + 1, i % 28 + 1) for i in range(4000)] + [(None, None, None)]
     days = spark.createDataFrame([(2000, 1, 1), (1999, 1, 1), (None, None, None)], "year int, month int, day int")
     assert days.where(partition_filter(keys, ["year", "month", "day"])).count() == 2
+
+
+def test_typed_scan_reads_the_declared_types(spark):
+    root = tempfile.mkdtemp(prefix="typed-")
+    os.makedirs(f"{root}/large/s1")
+    with open(f"{root}/large/s1/a.csv", "w") as fh:
+        fh.write(",".join(FEED_COLUMNS) + "\n")
+        fh.write("1-6-2020,007,I1,C1,31-02-2020,01/05/2020,,x, 2,12.5,USD,\"Owner, A\"\n")
+    (row,) = csv_scan_typed(spark, root).collect()
+    assert row.feed_key == "large/s1/a.csv" and row.bus_dt == dt.date(2020, 6, 1)
+    assert (row.prpc_lob_seq_id, row.ropn_cn, row.inqr_amt, row.case_own_nm) == (7, 2, 12.5, "Owner, A")
+    assert [row.calc_rslv_dt, row.case_entr_dt, row.frst_rslv_dt, row.last_ropned_dt] == [None] * 4
