@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ from tatflow.llm.text import known_id, stored, text_hash
 WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL_SHARE = 1.5
 MOST_COPIES = 2
-# Documents with more than this share of their source's target are drawn first.
-LARGE_SHARE = 0.02
 SEED = 42
+# Documents are drawn from large to small, in steps of sizes that differ by at most this factor.
+STEP = 4
 
 
 def word_count(text: Column) -> Column:
@@ -65,16 +67,18 @@ def sample_copies(
     """How often the mix takes each document.
 
     Returns one row per row of ``docs``: ``doc_id, row`` (a hash of the text),
-    ``source, size`` (words), ``source_size, target, copies``.  Every document of a
-    source is expected ``target / source_size`` times.  Documents of a source stand in
-    order of size; one random offset is added to the running sum of expected copies,
-    and a document is taken once for each whole number that the sum crosses at it.
-    Documents that make up over ``LARGE_SHARE`` of a target are drawn first, and what
-    they leave of it sets how many copies are expected of each other document.  As
-    neighbours are of like size, a source is then off its target by about the size of the
-    largest of those others, if they can make up for the large ones.  The offset depends on ``seed`` and the source's name, so
-    reruns agree.  Sources without words give nothing.  Null texts count as empty and null
-    sources as a source of their own; repeated rows are documents of their own.
+    ``source, size`` (words), ``source_size, target, copies``.  Documents of a source stand
+    in order of size, largest first.  The expected copies of each are added up from one random
+    offset, and a document is taken once for each whole number that the sum crosses at it.
+
+    Expected copies are what the target still lacks over the words still to come, found anew
+    for each step of sizes.  So smaller documents make up for what larger ones took too much or
+    too little, and a source is off its target by about the size of its smallest documents,
+    if they can make up for the others.  There are as many steps as the longest text needs.
+
+    The offset depends on ``seed`` and the source's name, so reruns agree.  Sources without words
+    give nothing.  Null texts count as empty and null sources as a source of their own; repeated
+    rows are documents of their own.
     """
     light = docs.select(
         F.col(doc_id).alias("doc_id"),
@@ -82,41 +86,50 @@ def sample_copies(
         F.col(source).alias("source"),
         word_count(F.col(text)).alias("size"),
     )
-    order = [F.col("source").asc_nulls_last(), F.col("size"), F.col("doc_id"), F.col("row")]
-    placed = global_row_number(stored(light, "document_sizes"), order, "place")
-    sizes = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("place").alias("first"))
-    targets = source_targets(sizes.select("source", "source_size"), weights, total_share, most_copies)
+    order = [F.col("source").asc_nulls_last(), F.col("size").desc(), F.col("doc_id"), F.col("row")]
+    step = F.floor(F.log(F.greatest("size", F.lit(1)).cast("double")) / F.log(F.lit(float(STEP)))).cast("int")
+    placed = stored(global_row_number(stored(light, "mix_sizes"), order, "place").withColumn("step", step), "mix_places")
+    steps = stored(
+        placed.groupBy("source", "step").agg(
+            F.count(F.lit(1)).alias("docs"), F.sum("size").alias("words"), F.min("place").alias("first")
+        ),
+        "mix_steps",
+    )
+    sizes = steps.groupBy("source").agg(F.sum("words").alias("source_size"))
     # Dividing by 2^53 gives an offset from 0 up to, but not including, 1.
     offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.coalesce("source", F.lit("\0"))), 11) / F.lit(2.0**53)
-    plan = (
-        sizes.select(F.col("source").alias("s"), "first")
-        .join(targets, F.col("s").eqNullSafe(F.col("source")))
-        .select(
-            "s", "first", "source_size", "target",
-            F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("rate"),
-            offset.alias("offset"),
-        )
-    )
-    ranked = placed.join(plan, F.col("source").eqNullSafe(F.col("s"))).select(
-        "doc_id", "row", "source", "size", "source_size", "target", "rate", "offset",
-        (F.col("place") - F.col("first")).alias("place"),
-        (F.col("size") > F.col("target") * LARGE_SHARE).alias("large"),
-    )
-
-    def copies(rate: Column) -> Column:
-        crossed = F.floor((F.col("place") + 1) * rate + F.col("offset")) - F.floor(F.col("place") * rate + F.col("offset"))
-        return F.least(crossed, F.lit(most_copies)).cast("int")
-
-    # What the large documents leave; the others come before them in order of size.
-    left = ranked.groupBy(F.col("source").alias("s")).agg(
-        (F.first("target") - F.sum(F.when(F.col("large"), copies(F.col("rate")) * F.col("size")).otherwise(0))).alias("due"),
-        F.sum(F.when(F.col("large"), 0).otherwise(F.col("size"))).alias("others"),
-    )
-    rest = F.when(F.col("others") > 0, F.greatest(F.lit(0.0), F.least(F.lit(float(most_copies)), F.col("due") / F.col("others"))))
-    return ranked.join(left, F.col("source").eqNullSafe(F.col("s"))).select(
-        "doc_id", "row", "source", "size", "source_size", "target",
-        copies(F.when(F.col("large"), F.col("rate")).otherwise(F.coalesce(rest, F.lit(0.0)))).alias("copies"),
+    state = source_targets(sizes, weights, total_share, most_copies).select(
+        F.col("source").alias("s"), "source_size", "target",
+        F.col("target").alias("due"), F.col("source_size").alias("rest"), offset.alias("sum"),
     )
+    rate = F.when(F.col("rest") > 0, F.greatest(F.lit(0.0), F.least(F.lit(float(most_copies)), F.col("due") / F.col("rest"))))
+    place = F.col("place") - F.col("first")
+    crossed = F.floor(F.col("sum") + (place + 1) * F.col("rate")) - F.floor(F.col("sum") + place * F.col("rate"))
+    drawn = []
+    for at in range(steps.agg(F.max("step")).first()[0] or 0, -1, -1):
+        own = steps.where(F.col("step") == at).drop("step")
+        plan = stored(
+            state.join(own, F.col("s").eqNullSafe(F.col("source")), "left").drop("source").withColumn("rate", F.coalesce(rate, F.lit(0.0))),
+            "mix_rates",
+        )
+        drawn.append(
+            stored(
+                placed.where(F.col("step") == at)
+                .join(plan, F.col("source").eqNullSafe(F.col("s")))
+                .withColumn("copies", F.least(crossed, F.lit(most_copies)).cast("int"))
+                .select("doc_id", "row", "source", "size", "source_size", "target", "copies"),
+                "mix_copies",
+            )
+        )
+        taken = drawn[-1].groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"))
+        state = plan.join(taken, F.col("s").eqNullSafe(F.col("source")), "left").select(
+            "s", "source_size", "target",
+            (F.col("due") - F.coalesce("taken", F.lit(0))).alias("due"),
+            (F.col("rest") - F.coalesce("words", F.lit(0))).alias("rest"),
+            # Whole numbers that were crossed before do not matter.
+            ((F.col("sum") + F.coalesce("docs", F.lit(0)) * F.col("rate")) % 1).alias("sum"),
+        )
+    return reduce(DataFrame.unionByName, drawn)
 
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
