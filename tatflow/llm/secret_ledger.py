@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tatflow.llm.text import stored
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -146,6 +148,8 @@ def find_secrets(
         .withColumn("findings", F.filter("findings", lambda f: f["rule"].isin(keys)))
         .where(F.size("findings") > 0)
     )
+    # Written first, so that Spark can split the many paths of one text in the join.
+    known = stored(known, "secret_findings")
     return addressed.select("path", "blob").join(known, "blob", "left").select(
         F.col("path").alias(path),
         "blob",
