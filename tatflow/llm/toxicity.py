@@ -23,7 +23,7 @@ COVER = 3
 # the corpus.
 TARGETS = "you your yourself u he she they them him her his people du dich dir ihr euch sie tu toi vous te tú usted ustedes él ella"
 THREATS = "kill hurt destroy beat punch shoot stab burn töten schlagen tuer frapper matar golpear"
-NEGATIONS = "not no never isn't aren't nicht kein keine nie pas jamais nunca jamás"
+NEGATIONS = "not cannot no never nicht kein keine nie pas jamais nunca jamás"
 REPORTS = "said says say called calls told wrote quoted claimed sagte nannte dit appelle dijo llamó"
 
 # What a clause can come to, and how much likelier it is in a toxic text than in
@@ -34,6 +34,7 @@ ODDS = {"attack": 20.0, "insult": 10.0, "threat": 3.0, "denied": 1.0, "reported"
 FLOOR = 0.001
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
+VOWELS = "aeiou"
 CLAUSE_END = re.compile(r"[.!?;:\n]+")
 
 # Each transducer rewrites the tags of a clause: I insult, H threat, T target,
@@ -48,6 +49,14 @@ KINDS = {"A": "attack", "I": "insult", "D": "denied", "Q": "reported"}
 THREAT = re.compile(r"H[^H]{0,3}T|T[^H]{0,3}H")
 
 
+def verb_forms(verb: str) -> set[str]:
+    """A verb and what it becomes with regular English endings."""
+    stem = verb.removesuffix("e")
+    if verb[-1] not in VOWELS + "nrwy" and verb[-2] in VOWELS and verb[-3] not in VOWELS:
+        stem += verb[-1]
+    return {verb, verb + "s", verb + "es", stem + "ed", stem + "ing", verb + "ed", verb + "ing"}
+
+
 @dataclass
 class Grammar:
     """Insults and the weight of each kind of clause.
@@ -61,6 +70,7 @@ class Grammar:
 
     def __post_init__(self):
         self.tags = {w: tag for tag, words in zip("RNTH", (REPORTS, NEGATIONS, TARGETS, THREATS)) for w in words.split()}
+        self.tags |= {form: "H" for w in THREATS.split() for form in verb_forms(w) if form not in self.tags}
         self.tags |= {w: "I" for w in self.insults if w[-1] != "*"}
         self.stems = tuple(w[:-1] for w in self.insults if w[-1] == "*")
         whole = [re.escape(w) for w, tag in self.tags.items() if tag in "IH"]
@@ -68,11 +78,18 @@ class Grammar:
         self.trigger = re.compile(rf"\b(?:(?:{'|'.join(whole)})\b{''.join('|' + s for s in begun)})")
 
     def tag(self, word: str) -> str:
-        return self.tags.get(word) or ("I" if self.stems and word.startswith(self.stems) and word not in self.stems else "-")
+        if word in self.tags:
+            return self.tags[word]
+        if word.endswith("n't"):
+            return "N"
+        if self.stems and word.startswith(self.stems) and word not in self.stems:
+            return "I"
+        # "you're" is aimed at somebody like "you", and "l'idiot" is an insult like "idiot".
+        return next((self.tag(part) for part in word.split("'") if part != word and self.tag(part) != "-"), "-")
 
     def kinds(self, text: str) -> set[str]:
         """The kinds of clauses in a text."""
-        low = text.lower()
+        low = text.lower().replace("\u2019", "'")
         found: set[str] = set()
         if not self.trigger.search(low):
             return found
@@ -95,7 +112,7 @@ class Grammar:
 
 def text_features(text: str) -> tuple[list[str], int]:
     """Words and stems of a text, and the smallest hash of its three-word shingles."""
-    words = WORD.findall(text.lower())
+    words = WORD.findall(text.lower().replace("\u2019", "'"))
     distinct = set(words)
     stems = {w[:n] + "*" for w in distinct for n in STEMS if len(w) > n}
     runs = zip(words, words[1:], words[2:]) if len(words) > 2 else [words]

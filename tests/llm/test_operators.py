@@ -117,7 +117,7 @@ def test_mix_comes_near_its_targets(spark):
     for r in got:
         assert 0 <= r.copies <= 2
         taken[r.source, r.target] += r.copies * r.size
-    assert all(abs(n - target) <= 41 for (_, target), n in taken.items())
+    assert all(abs(n - target) <= 4 for (_, target), n in taken.items())
     assert math.isclose(sum(t for _, t in taken), 1.5 * sum(r.size for r in got))
     assert mixing.mix_sources(docs).count() == sum(r.copies for r in got)
     assert mixing.sample_copies(docs.limit(0)).count() == 0
@@ -131,7 +131,7 @@ def test_small_documents_make_up_for_a_large_one(spark):
     taken = Counter()
     for r in got:
         taken[r.source, r.target] += r.copies * r.size
-    assert len(taken) == 6 and all(abs(n - target) <= 20 for (_, target), n in taken.items())
+    assert len(taken) == 6 and all(abs(n - target) <= 4 for (_, target), n in taken.items())
 
 
 def test_sketches_estimate_containment():
@@ -218,3 +218,7 @@ def test_denied_and_reported_threats_are_no_threats():
     assert grammar.kinds("They did not shoot anyone.") == {"denied"}
     assert grammar.kinds("The witness said they shoot at night.") == {"reported"}
     assert grammar.kinds("I will hurt you.") == {"threat"}
+    assert grammar.kinds("They didn't shoot him.") == grammar.kinds("I won\u2019t hurt you.") == {"denied"}
+    assert grammar.kinds("You stabbed her.") == {"threat"}
+    # "grumbo" stands for an insult.
+    assert toxicity.Grammar(["grumbo"]).kinds("You\u2019re a grumbo.") == {"attack"}
