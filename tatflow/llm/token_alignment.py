@@ -11,7 +11,7 @@ import json
 import os
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +38,8 @@ ALIGNED = {
     "n_groups": pa.int64(),
     "n_links": pa.int64(),
     "groups": pa.string(),
-    "links": pa.list_(pa.int64()),
-    "times": pa.list_(pa.int64()),
+    "links": pa.binary(),
+    "times": pa.binary(),
 }
 
 # A link is stored as one number: the first token's id times this, plus the second one's.
@@ -66,7 +66,8 @@ class BytePairs:
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of a text, and the byte at which each token ends."""
-        ranks = np.array(self.encoding.encode_ordinary(text))
+        listed = self.encoding.encode_ordinary(text)
+        ranks = np.fromiter(listed, np.int64, len(listed))
         return self.ids[ranks], self.sizes[ranks].cumsum()
 
 
@@ -85,7 +86,7 @@ class Pieces:
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, bytes]:
         """The token ids of a text, the byte at which each token ends, and the bytes of all."""
         listed = self.processor.encode(text, num_threads=1)
-        ids = np.array(listed, np.int64)
+        ids = np.fromiter(listed, np.int64, len(listed))
         return ids, self.sizes[ids].cumsum(), b"".join(map(self.bytes.__getitem__, listed))
 
 
@@ -132,8 +133,9 @@ class Aligner:
         a_ends = dict(zip(a_places.tolist(), range(1, len(a) + 1)))
         b_ends = dict(zip(b_places.tolist(), range(1, len(b) + 1)))
         common = sorted(a_ends.keys() & b_ends.keys())
-        a_cuts = np.array([0, *map(a_ends.__getitem__, common)])
-        b_cuts = np.array([0, *map(b_ends.__getitem__, common)])
+        a_cuts, b_cuts = (
+            np.fromiter(chain((0,), map(ends.__getitem__, common)), np.int64, len(common) + 1) for ends in (a_ends, b_ends)
+        )
         # Most groups have one token on either side; the others are written over these.
         single = a[a_cuts[:-1]] * LINK + b[b_cuts[:-1]]
         groups = list(map(self.names.__getitem__, single.tolist()))
@@ -154,6 +156,9 @@ class Aligner:
                     for y, m in others:
                         many[x * LINK + y] += n * m
         links = np.concatenate([np.delete(single, longer), np.array([*more, *many], np.int64)])
+        if not many:
+            different, counts = np.unique(links, return_counts=True)
+            return len(a), len(b), len(groups), len(links), ";".join(groups), different, counts
         times = np.ones(len(links), np.int64)
         times[len(links) - len(many) :] = list(many.values())
         different, place = np.unique(links, return_inverse=True)
@@ -179,7 +184,7 @@ def align(docs: DataFrame, definition: str, model: bytes, doc_id: str = "doc_id"
     byte fallback (b).  Both read the text after one space.  Returns ``doc_id``, the numbers of
     tokens ``n_a`` and ``n_b``, of groups and of links between token occurrences, and ``groups``
     (``a1,a2|b1;a3|b2,b3`` by token ids).  ``links`` and ``times`` hold the different links and how
-    often each occurs; ``block`` numbers the rows that were read together.
+    often each occurs, as 64-bit integers one after the other; ``block`` numbers the rows that were read together.
 
     Null and empty texts, and texts that either tokenizer changes, have no tokens and groups.  Repeated
     rows all come back; other columns are ignored.  What is broadcast has the size of the two files.
@@ -193,12 +198,13 @@ def align(docs: DataFrame, definition: str, model: bytes, doc_id: str = "doc_id"
         for block, batch in zip(count(first), batches):
             for at in range(0, len(batch), PART):
                 part = batch.slice(at, PART)
-                rows = [(block, *own.align(t or "")) for t in part[1].to_pylist()]
+                aligned = (own.align(t or "") for t in part[1].to_pylist())
+                rows = [(block, *row, links.tobytes(), times.tobytes()) for *row, links, times in aligned]
                 made = [pa.array(column, kind) for column, kind in zip(zip(*rows), ALIGNED.values())]
                 yield pa.RecordBatch.from_arrays([part[0], *made], names=[doc_id, *ALIGNED])
 
     rows = docs.select(doc_id, text)
-    types = "block long, n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<long>"
+    types = "block long, n_a long, n_b long, n_groups long, n_links long, groups string, links binary, times binary"
     return rows.mapInArrow(run, f"`{doc_id}` {rows.schema[0].dataType.simpleString()}, {types}")
 
 
@@ -213,10 +219,8 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     links, so neither a usual link nor the number of different links is a burden to one task.
     """
     aligned = stored(aligned, "token_alignment")
-    own = stored(
-        aligned.select("block", F.explode("links").alias("link")).groupBy("block", "link").agg(F.count(F.lit(1)).alias("texts")),
-        "token_alignment",
-    )
+    counted = aligned.select("block", "links").mapInArrow(count_links, "block long, link long, texts long")
+    own = stored(counted.groupBy("block", "link").agg(F.sum("texts").alias("texts")), "token_alignment")
     totals = stored(own.groupBy("link").agg(F.sum("texts").alias("count")), "token_alignment")
     token = F.shiftright("link", 32)
     highest = totals.groupBy(token.alias("token")).agg(F.max("count").alias("highest"))
@@ -227,9 +231,9 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     def run(texts: pa.Table, counts: pa.Table) -> pa.Table:
         links = counts["link"].to_numpy()
         order = links.argsort()
-        at = order[np.searchsorted(links, flat(texts["links"]), sorter=order)] if len(links) else order
-        times = flat(texts["times"])
-        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(texts["links"]).to_numpy())])
+        at = order[np.searchsorted(links, numbers(texts["links"]), sorter=order)] if len(links) else order
+        times = numbers(texts["times"])
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(texts["links"]).to_numpy() // 8)])
         out = texts.select([f.name for f in kept])
         for name, value in (("n_best", "best"), ("count_sum", "count")):
             sums = np.concatenate([[0], np.cumsum(times * counts[value].to_numpy()[at])])
@@ -240,6 +244,17 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     return aligned.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
 
 
-def flat(lists: pa.ChunkedArray) -> np.ndarray:
-    """The values of all lists one after the other."""
-    return np.concatenate([np.empty(0, np.int64), *[chunk.flatten().to_numpy() for chunk in lists.chunks]])
+def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of the texts that are read together have each link, by block."""
+    for batch in batches:
+        blocks = batch["block"].to_numpy()
+        for block in np.unique(blocks):
+            links, texts = np.unique(numbers(batch["links"].filter(pa.array(blocks == block))), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(links), block)), pa.array(links), pa.array(texts)], names=["block", "link", "texts"]
+            )
+
+
+def numbers(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The 64-bit integers of all rows one after the other."""
+    return np.frombuffer(b"".join(packed.to_pylist()), np.int64)
