@@ -23,9 +23,9 @@ from tatflow.functions.turnaround import first_turnaround, last_turnaround, part
 from tatflow.operators import arrivals, cases, histories, quality, reports, value_types
 from tatflow.operators.lake import lake_detail, lake_summary, typed_feed
 from tatflow.plans import lake as lake_plans
-from tatflow.plans import published
+from tatflow.plans import case_table, published
 from tatflow.plans import warehouse as wh
-from tatflow.schemas import CLIENT_TEXT_SCHEMA, DATE_COLUMNS
+from tatflow.schemas import CLIENT_TEXT_SCHEMA, DATE_COLUMNS, FEED_COLUMNS
 from tatflow.session import new_run_dir
 from tatflow.sinks.files import parquet_append, parquet_overwrite, partitioned_overwrite
 from tatflow.sources.stored import stored_table_scan
@@ -271,6 +271,18 @@ def lake_published_versions(spark: SparkSession, source_dir: str, output_dir: st
     return published.version_report(spark, root)
 
 
+def lake_case_merge(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The latest report of each inquiry: all files but the last are merged first, then the one that landed last."""
+    root = output_dir or new_run_dir(spark, "lake_case_merge")
+    lines, landed = tables.feed_lines(spark, source_dir), tables.landed_objects(spark, source_dir)
+    times = landed.select(F.col("object_key").alias("feed_key"), "last_modified")
+    place = case_table.landing_place("feed_key", "last_modified")
+    last = lines.select("feed_key").distinct().join(times, "feed_key", "left").agg(F.max(place)["feed_key"]).first()[0]
+    case_table.merge_files(spark, lines.where(F.col("feed_key") != F.lit(last)), landed, root)
+    case_table.merge_files(spark, lines.where(F.col("feed_key") == F.lit(last)), landed, root)
+    return case_table.read_cases(spark, root)
+
+
 # Warehouse dimensions ---------------------------------------------------------------
 
 
@@ -564,6 +576,21 @@ grouped AS (SELECT feed_key, count(*) OVER (PARTITION BY sig) - 1 AS copies,
 SELECT feed_key, copies, first_key FROM grouped WHERE copies > 0
 """
 
+LAKE_CASE_MERGE_SQL = f"""
+WITH lines AS (SELECT *, CAST(to_json([{', '.join(FEED_COLUMNS)}]) AS VARCHAR) AS line FROM inquiry_feed),
+files AS (SELECT feed_key, string_agg(line, chr(2) ORDER BY line) AS content FROM lines GROUP BY feed_key),
+placed AS (SELECT feed_key, content, row_number() OVER (ORDER BY last_modified NULLS LAST, feed_key) AS place
+           FROM files LEFT JOIN landed_objects ON object_key = feed_key),
+originals AS (SELECT feed_key, place FROM placed QUALIFY row_number() OVER (PARTITION BY content ORDER BY place) = 1),
+cases AS (
+  SELECT lines.*, count(DISTINCT line) OVER (PARTITION BY inqr_id) AS versions
+  FROM lines JOIN originals USING (feed_key) WHERE inqr_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY inqr_id
+                             ORDER BY place DESC, {', '.join(f'{c} DESC NULLS LAST' for c in FEED_COLUMNS)}) = 1)
+SELECT inqr_id, typed.feed_key, {', '.join(f'typed.{c}' for c in FEED_COLUMNS if c != 'inqr_id')}, versions
+FROM ({_SQL_TYPED_FEED.replace('FROM inquiry_feed', 'FROM cases')}) typed JOIN cases USING (inqr_id)
+"""
+
 AVG_TAT_PROFILES_SQL = f"""
 SELECT bus_dt, client_id, avg(tat) AS avg_fractional, CAST(sum(tat) // count(tat) AS INTEGER) AS avg_truncated
 FROM (SELECT bus_dt, client_id, CAST(first_tat AS BIGINT) + last_tat AS tat FROM ({_SQL_LAKE_DETAIL}))

@@ -48,6 +48,7 @@ CASES = {
     "feed_type_drift": (jobs.feed_type_drift, jobs.FEED_TYPE_DRIFT_SQL),
     "first_resolution_curve": (jobs.first_resolution_curve, jobs.FIRST_RESOLUTION_CURVE_SQL),
     "lake_published_versions": (jobs.lake_published_versions, jobs.LAKE_PUBLISHED_VERSIONS_SQL),
+    "lake_case_merge": (jobs.lake_case_merge, jobs.LAKE_CASE_MERGE_SQL),
     "late_day_restatement": (jobs.late_day_restatement, jobs.LATE_DAY_RESTATEMENT_SQL),
 }
 
