@@ -70,7 +70,8 @@ def turnaround_rollup_stream(
     output = folder_for(spark, output_dir, checkpoint)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        write_batch(partial_sums(batch).coalesce(1), output, batch_id, [])
+        # Summed by all tasks, then written by one.
+        write_batch(partial_sums(batch).repartition(1), output, batch_id, [])
 
     run_available(read_feed_stream(spark, landing_root, prefix, files_per_batch).writeStream.foreachBatch(add), checkpoint)
     make_current(spark, output_dir, output)
