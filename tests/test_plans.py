@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from tatflow.operators.lake import lake_detail, lake_summary
-from tatflow.operators.warehouse import file_verdicts
+from tatflow.operators.reports import profile_differences
+from tatflow.operators.warehouse import accepted_lines, file_verdicts, warehouse_detail
+from tatflow.plans.warehouse import new_warehouse, rejected_file_lines
+from tatflow.sinks import loads
 from tests import golden
 
 
@@ -59,3 +64,34 @@ def test_scan_reads_only_the_columns_a_summary_needs(spark, data_root):
     plan = _plan(jobs.client_day_summary(spark, f"{data_root}/sf0.001"))
     scan = [line for line in plan.splitlines() if "inquiry_feed" in line][0]
     assert "case_own_nm" not in scan and "prpc_lob_seq_id" not in scan and "bus_dt" in scan
+
+
+def test_rows_of_finished_loads_stay_where_they_are_read(spark):
+    root = tempfile.mkdtemp(prefix="warehouse-")
+    database = new_warehouse(spark, root)
+    plan = _plan(spark.table(f"{database}.fact_detail"))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_lines_stay_where_they_are_read_when_files_are_picked(spark):
+    lines = golden.lines(spark, form=golden.slash)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for picked in (accepted_lines(lines, file_verdicts(lines)), rejected_file_lines(lines)):
+            plan = _plan(picked)
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_lake_and_warehouse_are_compared_in_one_aggregation(spark):
+    top = golden.top(spark)
+    lake, warehouse = lake_detail(golden.lines(spark), top), warehouse_detail(golden.lines(spark, form=golden.slash), top)
+    assert _plan(profile_differences(lake, warehouse)).count("Exchange hashpartitioning") == 1
+
+
+def test_files_of_a_load_are_worked_out_before_they_are_gathered(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(loads, "write_load", lambda rows, *place: written.append(rows))
+    loads.finish_load(file_verdicts(golden.lines(spark, form=golden.slash)), "warehouse", "load")
+    assert "Coalesce" not in _plan(written[0]) and written[0].rdd.getNumPartitions() == 1
