@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tatflow.functions.parsing import day_first_date
 from tatflow.schemas import FEED_COLUMNS
+from tatflow.session import materialize
 
 # From narrow to wide, with the kinds of values that each type covers.
 TYPES = {
@@ -53,7 +54,11 @@ def common_type(share: float) -> Column:
 
 
 def type_drift(summary: DataFrame) -> DataFrame:
-    """Files in which a column has another type than usual, with the values that the usual type does not cover."""
+    """Files in which a column has another type than usual, with the values that the usual type does not cover.
+
+    The summary is stored first, as it is read twice and takes all values to make.
+    """
+    summary = materialize(summary)
     usual = summary.groupBy("column_name").agg(common_type(USUAL_SHARE).alias("usual_type"))
     # One row for each column of the feed.
     judged = summary.join(F.broadcast(usual), "column_name")

@@ -6,6 +6,7 @@ import tempfile
 
 from tatflow.operators.lake import lake_detail, lake_summary
 from tatflow.operators.reports import profile_differences
+from tatflow.operators.value_types import type_drift, type_summary
 from tatflow.operators.warehouse import accepted_lines, file_verdicts, warehouse_detail
 from tatflow.plans.warehouse import new_warehouse, rejected_file_lines
 from tatflow.sinks import loads
@@ -95,3 +96,8 @@ def test_files_of_a_load_are_worked_out_before_they_are_gathered(spark, monkeypa
     monkeypatch.setattr(loads, "write_load", lambda rows, *place: written.append(rows))
     loads.finish_load(file_verdicts(golden.lines(spark, form=golden.slash)), "warehouse", "load")
     assert "Coalesce" not in _plan(written[0]) and written[0].rdd.getNumPartitions() == 1
+
+
+def test_values_are_typed_once_to_find_the_files_that_depart(spark):
+    drift = type_drift(type_summary(golden.lines(spark)))
+    assert "Generate" not in _plan(drift)
