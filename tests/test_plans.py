@@ -8,7 +8,7 @@ from tatflow.operators.lake import lake_detail, lake_summary
 from tatflow.operators.reports import profile_differences
 from tatflow.operators.value_types import type_drift, type_summary
 from tatflow.operators.warehouse import accepted_lines, file_verdicts, warehouse_detail
-from tatflow.plans.warehouse import new_warehouse, rejected_file_lines
+from tatflow.plans.warehouse import new_warehouse, rejected_file_lines, with_empty_files
 from tatflow.sinks import loads
 from tests import golden
 
@@ -101,3 +101,14 @@ def test_files_of_a_load_are_worked_out_before_they_are_gathered(spark, monkeypa
 def test_values_are_typed_once_to_find_the_files_that_depart(spark):
     drift = type_drift(type_summary(golden.lines(spark)))
     assert "Generate" not in _plan(drift)
+
+
+def test_lines_are_judged_once_when_empty_files_are_added(spark):
+    lines = golden.lines(spark, form=golden.slash)
+    files = spark.createDataFrame([("large/empty.csv",)], "feed_key string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(with_empty_files(file_verdicts(lines), files))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 2
