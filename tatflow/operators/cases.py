@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tatflow.functions.digests import line_digest
 from tatflow.functions.joins import bounded_broadcast
 from tatflow.functions.turnaround import case_turnaround, first_turnaround, last_turnaround
 from tatflow.operators.lake import typed_feed
@@ -13,6 +14,8 @@ from tatflow.schemas import FEED_COLUMNS
 # Stands for the resolution date of a case that is still open.
 NEVER = "9999-12-31"
 
+CASE_DATES = ["bus_dt", "case_entr_dt", "frst_rslv_dt", "calc_rslv_dt"]
+
 
 def case_lifecycle(lines: DataFrame) -> DataFrame:
     """One row per inquiry: its reports, files, clients, dates, reopens and days to resolution.
@@ -20,14 +23,17 @@ def case_lifecycle(lines: DataFrame) -> DataFrame:
     Lines that are equal in all feed columns count as one report.  Dates and reopen counts that
     cannot be read are ignored.
     """
-    line = F.struct(*FEED_COLUMNS)
-    typed = typed_feed(lines.where("inqr_id is not null").withColumn("line", line), keep=["feed_key", "line"])
+    typed = typed_feed(lines.where("inqr_id is not null").withColumn("line", line_digest(FEED_COLUMNS)), keep=["feed_key", "line"])
+    counted = {"reports": "line", "files": "feed_key", "clients": "client_id"}
+    # All lines of an inquiry meet once; the first line with each value stands for it in the counts.
+    met = typed.select("inqr_id", *counted.values(), *CASE_DATES, "ropn_cn").repartition("inqr_id")
+    for name, c in counted.items():
+        nth = F.row_number().over(Window.partitionBy("inqr_id", c).orderBy(c))
+        met = met.withColumn(name, (nth == 1) & F.col(c).isNotNull()).drop(c)
     return (
-        typed.groupBy("inqr_id")
+        met.groupBy("inqr_id")
         .agg(
-            F.count_distinct("line").alias("reports"),
-            F.count_distinct("feed_key").alias("files"),
-            F.count_distinct("client_id").alias("clients"),
+            *[F.count_if(name).alias(name) for name in counted],
             F.min("bus_dt").alias("first_bus_dt"),
             F.max("bus_dt").alias("last_bus_dt"),
             F.min("case_entr_dt").alias("case_entr_dt"),
