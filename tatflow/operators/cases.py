@@ -136,15 +136,32 @@ def client_month_scorecard(lines: DataFrame, clients: DataFrame, top: DataFrame)
     Lines that are equal in all feed columns count once; lines without a business date or a
     client are left out.
     """
-    typed = typed_feed(lines.select(*FEED_COLUMNS).distinct()).where("bus_dt is not null and client_id is not null")
+    typed = typed_feed(lines.withColumn("line", line_digest(FEED_COLUMNS)), keep=["line"])
+    inquiry = ["month", "client_id", "inqr_id"]
+    # Equal lines have the same inquiry, so they meet with it, and only their digests have to travel.
+    distinct = (
+        typed.where("bus_dt is not null and client_id is not null")
+        .withColumns({"first_tat": first_turnaround(), "last_tat": last_turnaround(), "month": F.trunc("bus_dt", "month")})
+        .select(*inquiry, case_turnaround().cast("int").alias("tat"), "line")
+        .repartition("client_id", "inqr_id")
+        .distinct()
+    )
+    first = F.row_number().over(Window.partitionBy(*inquiry).orderBy("inqr_id")) == 1
+    by_tat = (
+        distinct.withColumn("first", first & F.col("inqr_id").isNotNull())
+        .groupBy("month", "client_id", "tat")
+        .agg(F.count("tat").alias("lines"), F.count_if("first").alias("cases"))
+    )
+    # From here on there is one row per client, month and number of days.
+    own = Window.partitionBy("month", "client_id")
+    so_far = F.sum("lines").over(own.orderBy("tat").rowsBetween(Window.unboundedPreceding, 0))
     scored = (
-        typed.withColumns({"first_tat": first_turnaround(), "last_tat": last_turnaround(), "month": F.trunc("bus_dt", "month")})
-        .withColumn("tat", case_turnaround().cast("int"))
+        by_tat.withColumns({"so_far": so_far, "all": F.sum("lines").over(own)})
         .groupBy("month", "client_id")
         .agg(
-            F.count_distinct("inqr_id").alias("cases"),
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY tat)").cast("int").alias("median_tat"),
-            F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY tat)").cast("int").alias("p90_tat"),
+            F.sum("cases").alias("cases"),
+            F.min(F.when(F.col("so_far") * 10 >= F.col("all") * 5, F.col("tat"))).alias("median_tat"),
+            F.min(F.when(F.col("so_far") * 10 >= F.col("all") * 9, F.col("tat"))).alias("p90_tat"),
         )
     )
     months = Window.partitionBy("client_id").orderBy("month")

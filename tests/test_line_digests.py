@@ -1,7 +1,11 @@
 """Equal lines are told from different ones by digests, so that their text stays where it is read."""
 
+from datetime import date
+
+import pytest
+
 from tatflow.functions.digests import line_digest
-from tatflow.operators.cases import case_lifecycle
+from tatflow.operators.cases import case_lifecycle, client_month_scorecard
 from tatflow.schemas import FEED_COLUMNS
 
 
@@ -31,8 +35,20 @@ def test_lifecycle_counts_each_line_file_and_client_once(spark):
     assert rows == {"I1": (3, 3, 2), "I2": (1, 1, 0)}
 
 
-def test_text_of_lines_is_not_shuffled(spark):
-    out = case_lifecycle(feed(spark, [line("I1")]))
+def test_scorecard_takes_equal_lines_once_and_ranks_days_exactly(spark):
+    lines = [line(f"I{n}", resolved=f"{n + 4:02}-12-2024") for n in range(10)]
+    lines += [lines[9]] * 20 + [line("I1", resolved=None), line(None, resolved=None)]
+    clients = spark.createDataFrame([("C1", "One")], "client_id string, client_name string")
+    top = spark.createDataFrame([("C1", "Y")], "client_id string, top_client_ind string")
+    (row,) = client_month_scorecard(feed(spark, lines), clients, top).collect()
+    assert (row.month, row.cases, row.median_tat, row.p90_tat) == (date(2024, 12, 1), 10, 6, 10)
+
+
+@pytest.mark.parametrize("job", ["lifecycle", "scorecard"])
+def test_text_of_lines_is_not_shuffled(spark, job):
+    lines = feed(spark, [line("I1")])
+    few = spark.createDataFrame([("C1", "One", "Y")], "client_id string, client_name string, top_client_ind string")
+    out = case_lifecycle(lines) if job == "lifecycle" else client_month_scorecard(lines, few, few)
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     above, shuffle, _ = plan.partition("RepartitionByExpression")
     assert shuffle and "Expand" not in above and "case_own_nm" not in above
