@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tatflow.plans import warehouse as wh
 from tatflow.schemas import FEED_COLUMNS
@@ -148,3 +149,17 @@ def test_append_mode_adds_to_the_summary_table(spark):
     landed = spark.createDataFrame([], "object_key string, last_modified timestamp")
     counts = [wh.append_load_summaries(spark, lines, golden.top(spark), landed, db).count() for _ in range(2)]
     assert counts == [5, 10]
+
+
+def test_equal_summaries_of_successive_loads_are_stored_once(spark):
+    db, names = _db(spark), [f"large/{n:02d}.csv" for n in range(20)]
+    line = golden.lines(spark, golden.GOLDEN_LINES[:1], form=golden.slash).drop("feed_key")
+    first = line.withColumn("feed_key", F.explode(F.array(*map(F.lit, names[:2]))))
+    others = line.withColumns({"feed_key": F.explode(F.array(*map(F.lit, names[2:]))), "client_id": F.col("feed_key")})
+    landed = spark.createDataFrame([], "object_key string, last_modified timestamp")
+    rows = wh.append_load_summaries(spark, first.unionByName(others), golden.top(spark), landed, db)
+    # The client of the first two files is in all 20 summaries, and each other one from its own file on.
+    counts = {(r.client_id, r.rslv_cnt): r["count"] for r in rows.groupBy("client_id", "rslv_cnt").count().collect()}
+    client = line.first().client_id
+    assert counts == {(client, 1): 1, (client, 2): 19} | {(name, 1): 20 - n for n, name in enumerate(names) if n > 1}
+    assert spark.table(f"{db}.fact_summ_loads").count() == 20
