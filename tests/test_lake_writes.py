@@ -112,3 +112,14 @@ def test_jobs_replace_what_they_published_before(spark, data_root):
     assert counts[0] == counts[1] and os.listdir(out) == ["fact_detail"]
     days = [jobs.lake_table_registration(spark, source, out).count() for _ in range(2)]
     assert days[0] == days[1] and sorted(os.listdir(out)) == ["fact_detail", "fact_summ"]
+
+
+def test_columns_that_follow_from_dates_are_not_shuffled(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(lake, "partitioned_overwrite", lambda df, *_, **__: written.append(df))
+    lake.write_lake_detail(golden.lines(spark), golden.top(spark), str(tmp_path))
+    plan = written[0]._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "RebalancePartitions":
+        plan = plan.children().head()
+    moved = {plan.output().apply(i).name() for i in range(plan.output().size())}
+    assert "bus_dt" in moved and not moved & {"first_tat", "last_tat", "year", "month", "day"}
