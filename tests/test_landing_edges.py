@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tatflow.plans import warehouse
 from tatflow.plans.lake import read_top_client_csv
 from tatflow.schemas import FEED_COLUMNS
-from tatflow.sources.csv_feeds import csv_scan_typed
+from tatflow.sources.csv_feeds import csv_scan_typed, relative_key
 from tatflow.sources.events import decode_arrival_events
 from tatflow.streaming import feeds
 from tatflow.streaming.common import partition_filter
@@ -111,3 +111,11 @@ def test_typed_scan_reads_the_declared_types(spark):
     assert row.feed_key == "large/s1/a.csv" and row.bus_dt == dt.date(2020, 6, 1)
     assert (row.prpc_lob_seq_id, row.ropn_cn, row.inqr_amt, row.case_own_nm) == (7, 2, 12.5, "Owner, A")
     assert [row.calc_rslv_dt, row.case_entr_dt, row.frst_rslv_dt, row.last_ropned_dt] == [None] * 4
+
+
+def test_keys_of_plain_and_encoded_paths(spark):
+    paths = ["file:///in/land/large/a+b.csv", "file:///in/land/large/a%20(1)+.csv", None]
+    df = spark.createDataFrame([(p,) for p in paths], "path string").select(relative_key(F.col("path"), "/in/land").alias("k"))
+    assert [r.k for r in df.collect()] == ["large/a+b.csv", "large/a (1)+.csv", None]
+    # Only a path with something encoded is decoded.
+    assert "CASE WHEN" in df._jdf.queryExecution().analyzed().toString()
