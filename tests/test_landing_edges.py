@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tatflow.plans import warehouse
 from tatflow.plans.lake import read_top_client_csv
 from tatflow.schemas import FEED_COLUMNS
-from tatflow.sources.csv_feeds import csv_scan_typed, relative_key
+from tatflow.sources.csv_feeds import LISTING_TASKS, csv_scan_inferred, csv_scan_typed, relative_key
 from tatflow.sources.events import decode_arrival_events
 from tatflow.streaming import feeds
 from tatflow.streaming.common import partition_filter
@@ -119,3 +119,19 @@ def test_keys_of_plain_and_encoded_paths(spark):
     assert [r.k for r in df.collect()] == ["large/a+b.csv", "large/a (1)+.csv", None]
     # Only a path with something encoded is decoded.
     assert "CASE WHEN" in df._jdf.queryExecution().analyzed().toString()
+
+
+def test_inference_lists_many_files_in_few_tasks(spark, tmp_path):
+    for n in range(60):
+        (tmp_path / f"{n}.csv").write_text(f"a,b\n{n},x\n")
+    sc, before = spark.sparkContext, spark.conf.get(LISTING_TASKS)
+    sc.setJobGroup("inference", "types of many files")
+    try:
+        df = csv_scan_inferred(spark, str(tmp_path))
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("inference") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 4 * sc.defaultParallelism < 60
+    assert df.dtypes == [("a", "int"), ("b", "string")] and df.count() == 60
+    assert spark.conf.get(LISTING_TASKS) == before
